@@ -102,3 +102,35 @@ def status_mismatch_report(readings: DataFrame) -> DataFrame:
         F.count_if(F.getbit(diff, F.lit(2)) == 1).alias("low_diff"),
         F.count_if(F.getbit(diff, F.lit(3)) == 1).alias("voltage_diff"),
     )
+
+
+# Reference SQL (DuckDB, over ``readings``). Constants are doubles multiplied
+# left to right, as in the rule above.
+_PROFILE_SQL = "[" + ", ".join(f"{v}::DOUBLE" for v in BASE_PROFILE_KW) + "]"
+_COMPUTED_SQL = f"""
+WITH r AS (
+  SELECT *, CAST(power_kw AS DOUBLE) AS p, CAST(voltage_v AS DOUBLE) AS v,
+         list_extract({_PROFILE_SQL}, CAST(floor(epoch(event_ts) / 3600) AS BIGINT) % 24 + 1) AS base
+  FROM readings),
+c AS (
+  SELECT *, CASE WHEN event_ts IS NULL OR power_kw IS NULL OR voltage_v IS NULL THEN NULL ELSE CAST(
+      coalesce(status & 1, 0)
+      + CASE WHEN abs(p - base) > 3::DOUBLE * 0.1::DOUBLE * base THEN 2 ELSE 0 END
+      + CASE WHEN p < 0.05::DOUBLE * base THEN 4 ELSE 0 END
+      + CASE WHEN v < 210::DOUBLE OR v > 250::DOUBLE THEN 8 ELSE 0 END AS INTEGER) END AS computed_status
+  FROM r)
+"""
+CLASSIFY_READINGS_SQL = _COMPUTED_SQL + "SELECT meter_id, building_id, event_ts, status, computed_status FROM c"
+STATUS_MISMATCH_REPORT_SQL = _COMPUTED_SQL + """
+SELECT meter_id, CAST(count(*) AS BIGINT) AS checked,
+       CAST(count_if(status <> computed_status) AS BIGINT) AS mismatched,
+       CAST(count_if((xor(status, computed_status) >> 1) & 1 = 1) AS BIGINT) AS spike_diff,
+       CAST(count_if((xor(status, computed_status) >> 2) & 1 = 1) AS BIGINT) AS low_diff,
+       CAST(count_if((xor(status, computed_status) >> 3) & 1 = 1) AS BIGINT) AS voltage_diff
+FROM c WHERE status IS NOT NULL AND computed_status IS NOT NULL GROUP BY meter_id
+"""
+DECODE_STATUS_FLAGS_SQL = "SELECT meter_id, event_ts, status, " + ", ".join(
+    f"(status & {1 << bit}) <> 0 AS {name}" for bit, name in enumerate(FLAG_NAMES)) + " FROM readings"
+STATUS_RANGE_FILTER_SQL = (
+    "SELECT meter_id, building_id, event_ts, CAST(power_kw AS DOUBLE) AS power_kw, "
+    "CAST(voltage_v AS DOUBLE) AS voltage_v, status FROM readings WHERE status BETWEEN 0 AND 4")

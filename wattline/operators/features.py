@@ -24,7 +24,9 @@ from wattline.schema import (
     MODEL_INPUTS,
 )
 
-BY_METER = Window.partitionBy("meter_id").orderBy("window_start")
+def by_meter() -> Window:
+    """Rows of one meter in window order: the one spec all lags and leads share."""
+    return Window.partitionBy("meter_id").orderBy("window_start")
 
 _MEASURE_OF = {("power", "avg"): "power_5m_avg", ("power", "std"): "power_5m_std",
                ("voltage", "avg"): "voltage_5m_avg", ("voltage", "std"): "voltage_5m_std"}
@@ -32,7 +34,7 @@ _MEASURE_OF = {("power", "avg"): "power_5m_avg", ("power", "std"): "power_5m_std
 
 def label_columns() -> list[Column]:
     """The next row's flags as 0/1; NULL for a meter's last row (unknown future)."""
-    return [F.lead(F.col(flag_name), 1).over(BY_METER).cast("int").alias(label) for label, flag_name in LABELS]
+    return [F.lead(F.col(flag_name), 1).over(by_meter()).cast("int").alias(label) for label, flag_name in LABELS]
 
 
 def lag_columns() -> list[Column]:
@@ -40,14 +42,14 @@ def lag_columns() -> list[Column]:
     for name in LAG_COLUMNS:
         n = int(name[3])
         measure, stat = name.split("_")[1], name.split("_")[2]
-        cols.append(F.lag(F.col(_MEASURE_OF[(measure, stat)]), n).over(BY_METER).alias(name))
+        cols.append(F.lag(F.col(_MEASURE_OF[(measure, stat)]), n).over(by_meter()).alias(name))
     return cols
 
 
 def delta_columns() -> list[Column]:
     return [
-        (F.col("power_5m_avg") - F.lag("power_5m_avg", 1).over(BY_METER)).alias("delta_power"),
-        (F.col("voltage_5m_avg") - F.lag("voltage_5m_avg", 1).over(BY_METER)).alias("delta_voltage"),
+        (F.col("power_5m_avg") - F.lag("power_5m_avg", 1).over(by_meter())).alias("delta_power"),
+        (F.col("voltage_5m_avg") - F.lag("voltage_5m_avg", 1).over(by_meter())).alias("delta_voltage"),
     ]
 
 
@@ -205,3 +207,60 @@ def train_test_split_chronological(training: DataFrame, test_fraction: float = 0
         return training.withColumn("split", F.lit("train"))
     side = F.when(F.unix_micros("window_start") >= F.lit(cutoff), F.lit("test")).otherwise(F.lit("train"))
     return training.withColumn("split", side)
+
+
+# Reference SQL (DuckDB, over ``feature_windows``; scoring over ``readings``).
+_MEASURES_SQL = ", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in FEATURE_MEASURES)
+_WIDE_WINDOWS_SQL = (f"SELECT window_start, window_end, meter_id, {_MEASURES_SQL}, window_status, rare_failure, "
+                     "spike_anomaly, low_consumption, voltage_anomaly FROM feature_windows")
+_CALENDAR_SQL = ("CAST(CAST(floor(epoch(window_start) / 3600) AS BIGINT) % 24 AS INTEGER) AS hour, "
+                 "CAST((CAST(floor(epoch(window_start) / 86400) AS BIGINT) + 4) % 7 + 1 AS INTEGER) AS day, "
+                 "CAST(month(timezone('UTC', window_start)) AS INTEGER) AS month, "
+                 "CAST(year(timezone('UTC', window_start)) AS INTEGER) AS year")
+_LAGS_SQL = ", ".join(
+    f"lag({_MEASURE_OF[(c.split('_')[1], c.split('_')[2])]}, {c[3]}) OVER w AS {c}" for c in LAG_COLUMNS)
+_DELTAS_SQL = ("power_5m_avg - lag(power_5m_avg, 1) OVER w AS delta_power, "
+               "voltage_5m_avg - lag(voltage_5m_avg, 1) OVER w AS delta_voltage")
+_LABELS_SQL = ", ".join(f"CAST(lead({flag}, 1) OVER w AS INTEGER) AS {label}" for label, flag in LABELS)
+_WINDOW_SQL = " WINDOW w AS (PARTITION BY meter_id ORDER BY window_start)"
+
+
+def _complete_sql(columns, doubles) -> str:
+    parts = [f"{c} IS NOT NULL" for c in columns] + [f"NOT isnan({c})" for c in doubles]
+    return " AND ".join(parts)
+
+
+_DOUBLES = (*FEATURE_MEASURES, *LAG_COLUMNS, *DELTA_COLUMNS)
+
+CALENDAR_FEATURES_SQL = f"SELECT meter_id, window_start, {_CALENDAR_SQL} FROM feature_windows"
+LAG_FEATURES_SQL = f"SELECT meter_id, window_start, {_LAGS_SQL} FROM ({_WIDE_WINDOWS_SQL}){_WINDOW_SQL}"
+DELTA_FEATURES_SQL = f"SELECT meter_id, window_start, {_DELTAS_SQL} FROM ({_WIDE_WINDOWS_SQL}){_WINDOW_SQL}"
+NEXT_WINDOW_LABELS_SQL = f"SELECT meter_id, window_start, {_LABELS_SQL} FROM feature_windows{_WINDOW_SQL}"
+COMPLETE_FEATURE_ROWS_SQL = (
+    f"SELECT * FROM ({_WIDE_WINDOWS_SQL}) WHERE " + _complete_sql(
+        ["window_start", "window_end", "meter_id", *FEATURE_MEASURES, "window_status", "rare_failure",
+         "spike_anomaly", "low_consumption", "voltage_anomaly"], FEATURE_MEASURES))
+_ALL_WINDOW_COLUMNS = ("window_start", "window_end", "meter_id", *FEATURE_MEASURES, "window_status",
+                       "rare_failure", "spike_anomaly", "low_consumption", "voltage_anomaly")
+TRAINING_FEATURES_SQL = (
+    f"WITH f AS (SELECT *, {_LABELS_SQL}, {_CALENDAR_SQL}, {_LAGS_SQL}, {_DELTAS_SQL} "
+    f"FROM ({_WIDE_WINDOWS_SQL}){_WINDOW_SQL}) "
+    f"SELECT meter_id, window_start, {', '.join(MODEL_INPUTS)}, {', '.join(LABEL_COLUMNS)} FROM f WHERE "
+    + _complete_sql([*_ALL_WINDOW_COLUMNS, *LABEL_COLUMNS, *CALENDAR_COLUMNS, *LAG_COLUMNS, *DELTA_COLUMNS],
+                    _DOUBLES))
+SCORING_FEATURES_SQL = (
+    "WITH r AS (SELECT meter_id, floor(epoch(event_ts) / 300) * 300 AS b, CAST(power_kw AS DOUBLE) AS p, "
+    "CAST(voltage_v AS DOUBLE) AS v, status FROM readings WHERE event_ts IS NOT NULL), "
+    "fw AS (SELECT meter_id, to_timestamp(b) AS window_start, to_timestamp(b + 300) AS window_end, "
+    "avg(p) AS power_5m_avg, stddev_samp(p) AS power_5m_std, avg(v) AS voltage_5m_avg, "
+    "stddev_samp(v) AS voltage_5m_std, bit_or(status) AS window_status FROM r GROUP BY meter_id, b), "
+    f"f AS (SELECT *, {_CALENDAR_SQL}, {_LAGS_SQL}, {_DELTAS_SQL} FROM fw{_WINDOW_SQL}) "
+    f"SELECT meter_id, window_start, {', '.join(MODEL_INPUTS)} FROM f WHERE "
+    + _complete_sql(["meter_id", "window_start", "window_end", *FEATURE_MEASURES, "window_status",
+                     *CALENDAR_COLUMNS, *LAG_COLUMNS, *DELTA_COLUMNS], _DOUBLES))
+TRAINING_PROJECTION_SQL = (
+    f"SELECT {', '.join(MODEL_INPUTS)}, label_spike FROM ({TRAINING_FEATURES_SQL})")
+METER_FEATURE_HISTORY_SQL = (
+    f"SELECT meter_id, recency, window_start, {', '.join(FEATURE_MEASURES)} FROM ("
+    f"SELECT *, CAST(row_number() OVER (PARTITION BY meter_id ORDER BY window_start DESC) AS INTEGER) AS recency "
+    f"FROM ({_WIDE_WINDOWS_SQL})) WHERE recency <= 3")

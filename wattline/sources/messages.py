@@ -52,7 +52,8 @@ def _payload(df: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     v = F.when(F.col("value").isNotNull() & (F.length("value") > 0), F.try_parse_json(text))
     with_v = df.withColumn("_v", v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    # Valid JSON whose first non-blank character is "{" is an object.
+    is_object = F.col("_v").isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
     return with_v.withColumn("_obj", is_object).withColumns(
         {f"_t_{name}": F.when(F.col("_obj"), _json_type(F.col("_v"), name)) for name in PAYLOAD_FIELDS}
     )
@@ -112,11 +113,14 @@ def _reason() -> Column:
     t_ts = F.col("_t_timestamp")
     bad_type = bad_type | ~((t_ts == "STRING") | _is_number(t_ts))
     status = F.try_variant_get(F.col("_v"), "$.status", "int")
+    unconvertible = F.lit(False)
+    for n in (*INT_FIELDS, *NUMBER_FIELDS):
+        unconvertible = unconvertible | F.col(n).isNull()
     return (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty_value"))
         .when(~F.col("_obj"), F.lit("not_json"))
         .when(any_missing, F.lit("missing_field"))
-        .when(bad_type | status.isNull(), F.lit("bad_type"))
+        .when(bad_type | unconvertible | status.isNull(), F.lit("bad_type"))
         .when(F.col("event_ts").isNull(), F.lit("bad_timestamp"))
         .when(~status.between(0, 15), F.lit("status_out_of_range"))
     )
@@ -193,3 +197,55 @@ def replayed_message_dedup(messages: DataFrame) -> DataFrame:
     kept; a message sent again under a new offset is a different row.
     """
     return messages.dropDuplicates(["topic", "partition", "offset"])
+
+
+# Reference SQL (DuckDB, over ``meter_messages``): the same parsing and
+# judgement written with DuckDB's JSON functions.
+_INT_TYPES = "('BIGINT', 'UBIGINT')"
+_NUM_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+_TS_SQL = f"""CASE json_type(s, '$.timestamp')
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(s, '$.timestamp'), '{ISO_INSTANT_PATTERN[1:-1]}')
+                               THEN date_trunc('second', TRY_CAST(json_extract_string(s, '$.timestamp') AS TIMESTAMPTZ)) END
+      WHEN 'BIGINT' THEN date_trunc('second', to_timestamp(CAST(json_extract(s, '$.timestamp') AS DOUBLE)))
+      WHEN 'UBIGINT' THEN date_trunc('second', to_timestamp(CAST(json_extract(s, '$.timestamp') AS DOUBLE)))
+      WHEN 'DOUBLE' THEN date_trunc('second', to_timestamp(CAST(json_extract(s, '$.timestamp') AS DOUBLE))) END"""
+_PARSED_SQL = f"""
+WITH m AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN decode(value) END AS raw FROM meter_messages),
+j AS (
+  SELECT *, CASE WHEN raw IS NOT NULL AND json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS s FROM m),
+p AS (
+  SELECT *,
+    CASE WHEN json_type(s, '$.meter_id') IN {_INT_TYPES} THEN TRY_CAST(json_extract(s, '$.meter_id') AS INTEGER) END AS meter_id,
+    CASE WHEN json_type(s, '$.building_id') IN {_INT_TYPES} THEN TRY_CAST(json_extract(s, '$.building_id') AS INTEGER) END AS building_id,
+    {_TS_SQL} AS event_ts,
+    CASE WHEN json_type(s, '$.power_kw') IN {_NUM_TYPES} THEN CAST(json_extract(s, '$.power_kw') AS DOUBLE) END AS power_kw,
+    CASE WHEN json_type(s, '$.voltage_v') IN {_NUM_TYPES} THEN CAST(json_extract(s, '$.voltage_v') AS DOUBLE) END AS voltage_v,
+    CASE WHEN json_type(s, '$.status') IN {_INT_TYPES} THEN TRY_CAST(json_extract(s, '$.status') AS INTEGER) END AS status
+  FROM j)
+"""
+PARSE_READINGS_SQL = _PARSED_SQL + "SELECT meter_id, building_id, event_ts, power_kw, voltage_v, status FROM p"
+
+_MISSING_SQL = " OR ".join(
+    f"coalesce(json_type(s, '$.{f}'), 'NULL') = 'NULL'" for f in PAYLOAD_FIELDS)
+_BAD_TYPE_SQL = " OR ".join(
+    [f"json_type(s, '$.{f}') NOT IN {_INT_TYPES}" for f in INT_FIELDS]
+    + [f"json_type(s, '$.{f}') NOT IN {_NUM_TYPES}" for f in NUMBER_FIELDS]
+    + ["json_type(s, '$.timestamp') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')"]
+    + [f"{f} IS NULL" for f in (*INT_FIELDS, *NUMBER_FIELDS)])
+READING_VALIDATION_SPLIT_SQL = _PARSED_SQL + f"""
+, r AS (
+  SELECT *, CASE
+      WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty_value'
+      WHEN s IS NULL THEN 'not_json'
+      WHEN {_MISSING_SQL} THEN 'missing_field'
+      WHEN {_BAD_TYPE_SQL} THEN 'bad_type'
+      WHEN event_ts IS NULL THEN 'bad_timestamp'
+      WHEN status NOT BETWEEN 0 AND 15 THEN 'status_out_of_range' END AS reason
+  FROM p)
+SELECT topic, "partition", "offset", reason IS NULL AS is_valid, reason FROM r
+"""
+
+REPLAYED_MESSAGE_DEDUP_SQL = (
+    'SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp" '
+    "FROM meter_messages")

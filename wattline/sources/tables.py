@@ -121,3 +121,17 @@ def stream_readings(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 
 READING_COLUMN_NAMES = READING_COLUMNS
+
+# Reference SQL (DuckDB) of the scans without a cursor, and of the lookback
+# from the latest stored window end.
+INCREMENTAL_READING_SCAN_SQL = (
+    "SELECT meter_id, building_id, event_ts, CAST(power_kw AS DOUBLE) AS power_kw, "
+    "CAST(voltage_v AS DOUBLE) AS voltage_v, status FROM readings")
+READING_HIGH_WATER_MARK_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS row_count, max(event_ts) AS max_event_ts FROM readings")
+FEATURE_LOOKBACK_SCAN_SQL = (
+    "SELECT window_start, window_end, meter_id, CAST(power_5m_avg AS DOUBLE) AS power_5m_avg, "
+    "CAST(power_5m_std AS DOUBLE) AS power_5m_std, CAST(voltage_5m_avg AS DOUBLE) AS voltage_5m_avg, "
+    "CAST(voltage_5m_std AS DOUBLE) AS voltage_5m_std, window_status, rare_failure, spike_anomaly, "
+    "low_consumption, voltage_anomaly FROM feature_windows "
+    "WHERE window_start >= (SELECT max(window_end) FROM feature_windows) - INTERVAL 2160 HOURS")
