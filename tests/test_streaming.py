@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -156,3 +157,47 @@ def test_incremental_scoring_equals_batch_however_cut(spark, data_root, tmp_path
         F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(latest - timedelta(minutes=10)))
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(batch.select("meter_id", "window_start", "prediction")))
+
+
+def test_late_reading_report_matches_a_real_stream(spark, tmp_path):
+    from wattline.schema import MESSAGE_SCHEMA
+    from wattline.sources import messages
+    from wattline.streaming.late_data import late_readings
+
+    t0 = datetime(2024, 1, 1)
+    # Made-up arrivals: (slice, meter, minutes:seconds after t0), one 5-second slice per micro-batch.
+    arrivals = [(0, 1, "00:10"), (1, 1, "10:00"), (2, 1, "00:20"), (3, 1, "11:00"), (4, 1, "00:25"),
+                (4, 2, "10:30"), (5, 1, "20:00"), (6, 1, "09:30"), (7, 2, "12:00"), (8, 1, "09:40"),
+                (9, 2, "40:00")]
+    folder = str(tmp_path / "log")
+    os.makedirs(folder)
+    base = time.time() - 1000
+    by_slice = {}
+    for offset, (sl, meter, mmss) in enumerate(arrivals):
+        m, s = mmss.split(":")
+        ts = t0 + timedelta(minutes=int(m), seconds=int(s))
+        payload = json.dumps({"meter_id": meter, "building_id": 1, "timestamp": ts.isoformat() + "Z",
+                              "power_kw": 1.0 + offset, "voltage_v": 230.0, "status": 0})
+        arrival = (t0 + timedelta(hours=1, seconds=5 * sl + 1)).replace(tzinfo=timezone.utc)
+        by_slice.setdefault(sl, []).append((b"building_1", payload.encode(), "meter-readings", 0, offset, arrival))
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC"))])
+    for sl, rows in sorted(by_slice.items()):
+        path = os.path.join(folder, f"slice-{sl:03d}.parquet")
+        cols = list(zip(*rows))
+        pq.write_table(pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)],
+                                            schema=schema), path)
+        os.utime(path, (base + sl, base + sl))
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
+    out = str(tmp_path / "out")
+    for spec in (rollups.METER_MINUTE_TREND, rollups.METER_ANOMALY_WINDOWS):
+        await_all([services.start_rollup(messages.parse_readings(stream), spec, out, AVAILABLE_NOW)])
+        streamed = spark.read.parquet(f"{out}/{spec.name}")
+        drops = late_readings(log, (spec,)).select("offset")
+        kept = messages.parse_with_envelope(log).join(drops, "offset", "left_anti")
+        delay = int(spec.delay.split()[0])
+        expected = _closed(kept.select(*READING_SCHEMA.fieldNames()), spec, delay)
+        assert drops.count() >= 1
+        assert_same_rows(spark_rows(streamed), spark_rows(expected))

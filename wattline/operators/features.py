@@ -191,7 +191,7 @@ def chronological_cutoff(training: DataFrame, test_fraction: float = 0.2):
     the suffix counts come from a distributed cumulative sum over the
     distinct window starts.
     """
-    from wattline.functions.evaluation_math import cumulative_desc
+    from wattline.functions.prefix import cumulative_desc
 
     per_start = training.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "_key", F.unix_micros("window_start").cast("double"))

@@ -126,3 +126,14 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
                                           AVAILABLE_NOW)
     await_all([q])
     return scoring.scored_results(spark, folder)
+
+
+def stream_finalized_windows(spark: SparkSession, tables_dir: str, trigger_seconds: int = 5) -> DataFrame:
+    """Readings of the message log that each service rollup drops as late.
+
+    The log is replayed in broker arrival order, one micro-batch per
+    ``trigger_seconds`` of broker time; each rollup keeps its own delay.
+    """
+    from wattline.streaming.late_data import late_readings
+
+    return late_readings(tables.read_messages(spark, tables_dir), trigger_seconds=trigger_seconds)

@@ -1,0 +1,84 @@
+"""Which readings each streaming rollup drops as late, computed in batch.
+
+A streaming rollup with a watermark drops a reading when the reading's
+window has already closed: on Spark 4 the late-event filter of micro-batch
+``b`` uses the watermark in effect during batch ``b - 1``, that is, the
+largest event time of batches up to ``b - 2`` minus the rollup's delay, and
+the reading is late when its window end is at or before it.
+
+Replaying the message log in broker arrival order, with one micro-batch per
+``trigger_seconds`` slice of broker time, this module finds every reading a
+rollup would drop. It is a batch job: one aggregation per slice, a
+distributed running maximum over the slices, and an equi-join back to the
+messages on the slice, so no step orders the whole log in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattline.functions.prefix import running_max_ascending
+from wattline.operators import rollups
+from wattline.operators.rollups import RollupSpec
+from wattline.sources.messages import parse_with_envelope
+
+_UNIT_US = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds in a duration such as ``'30 seconds'`` or ``'1 hour'``."""
+    amount, unit = text.split()
+    return int(amount) * _UNIT_US[unit.rstrip("s")]
+
+
+def late_readings(messages: DataFrame, specs: tuple[RollupSpec, ...] = rollups.SERVICE_ROLLUPS,
+                  trigger_seconds: int = 5) -> DataFrame:
+    """One row per (rollup, message) the rollup's watermark drops.
+
+    Columns: rollup_name, delay (the rollup's watermark delay), topic,
+    partition, offset, event_ts, arrival_ts, window_start and window_end of
+    the reading's window in that rollup, and the late-event watermark it
+    met.
+    """
+    slice_us = trigger_seconds * 1_000_000
+    parsed = (
+        parse_with_envelope(messages)
+        .filter(F.col("event_ts").isNotNull() & F.col("arrival_ts").isNotNull())
+        .withColumn("slice", F.floor(F.unix_micros("arrival_ts") / F.lit(slice_us)).cast("bigint"))
+        .withColumn("ts_us", F.unix_micros("event_ts"))
+    )
+    # One row per slice, materialized once: both the bucket bounds and the
+    # running maximum read it.
+    per_slice = parsed.groupBy("slice").agg(F.max("ts_us").alias("m")).checkpoint(eager=True)
+    # The maximum of slices up to b - 2 answers slice b: values are keyed two
+    # slices later and ordered before the question asked at the same key.
+    values = per_slice.select((F.col("slice") + 2).cast("double").alias("k"), F.lit(0).alias("q"), "m")
+    asks = per_slice.select(F.col("slice").cast("double").alias("k"), F.lit(1).alias("q"),
+                            F.lit(None).cast("bigint").alias("m"))
+    seen = running_max_ascending(values.unionByName(asks), "k", "m", "q").filter(F.col("q") == 1).select(
+        F.col("k").cast("bigint").alias("slice"), F.col("running_max").alias("seen_us"))
+    per_rollup = F.explode(F.array(*[
+        F.struct(F.lit(s.name).alias("rollup_name"), F.lit(s.delay).alias("delay"),
+                 F.lit(duration_micros(s.width)).cast("bigint").alias("width_us"),
+                 F.lit(duration_micros(s.delay)).cast("bigint").alias("delay_us"))
+        for s in specs
+    ]))
+    rows = parsed.join(seen, "slice").select(
+        "topic", "partition", "offset", "event_ts", "arrival_ts", "ts_us", "seen_us", per_rollup.alias("r"))
+    start_us = F.floor(F.col("ts_us") / F.col("r.width_us")) * F.col("r.width_us")
+    end_us = start_us + F.col("r.width_us")
+    watermark_us = F.col("seen_us") - F.col("r.delay_us")
+    dropped = rows.filter(F.col("seen_us").isNotNull() & (end_us <= watermark_us))
+    return dropped.select(
+        F.col("r.rollup_name").alias("rollup_name"), F.col("r.delay").alias("delay"),
+        "topic", "partition", "offset", "event_ts", "arrival_ts",
+        F.timestamp_micros(start_us.cast("bigint")).alias("window_start"),
+        F.timestamp_micros(end_us.cast("bigint")).alias("window_end"),
+        F.timestamp_micros(watermark_us.cast("bigint")).alias("watermark"),
+    )
+
+
+def late_drop_counts(drops: DataFrame) -> DataFrame:
+    """How many readings each rollup drops."""
+    return drops.groupBy("rollup_name", "delay").agg(F.count(F.lit(1)).alias("dropped"))
