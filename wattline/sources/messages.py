@@ -2,9 +2,10 @@
 
 A message carries the key ``building_<id>`` and a UTF-8 JSON object with
 ``meter_id, building_id, timestamp, power_kw, voltage_v, status``. Values are
-parsed once into Spark's VARIANT type (``try_parse_json``), which keeps each
-field's JSON type, so one pass both extracts typed columns and tells a
-quoted number from a number. Everything stays in JVM-side expressions.
+parsed once with ``from_json`` into VARIANT fields, which keep each field's
+JSON type, so one pass both extracts typed columns and tells a quoted number
+from a number; unknown fields are skipped without being materialized.
+Everything stays in JVM-side expressions.
 """
 
 from __future__ import annotations
@@ -30,13 +31,15 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}
 REASONS = ("empty_value", "not_json", "missing_field", "bad_type", "bad_timestamp", "status_out_of_range")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+# Each payload field is read as VARIANT, which keeps its JSON type; a
+# payload that is not complete JSON lands in the malformed-record column.
+_MALFORMED = "_malformed_payload"
+PAYLOAD_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name in PAYLOAD_FIELDS) + f", {_MALFORMED} string"
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """The JSON type of a field as Spark names it (BIGINT, DECIMAL(p,s), STRING, VOID...)."""
-    return F.schema_of_variant(_field(v, name))
+def _json_type(field: Column) -> Column:
+    """The JSON type of a field as Spark names it (BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID...)."""
+    return F.schema_of_variant(field)
 
 
 def _is_integer(t: Column) -> Column:
@@ -48,24 +51,25 @@ def _is_number(t: Column) -> Column:
 
 
 def _payload(df: DataFrame) -> DataFrame:
-    """Adds the parsed payload ``_v`` and each field's JSON type ``_t_<field>``."""
+    """Adds the parsed payload ``_j``, ``_obj`` and each field's JSON type ``_t_<field>``."""
     text = F.col("value").cast("string")
-    v = F.when(F.col("value").isNotNull() & (F.length("value") > 0), F.try_parse_json(text))
-    with_v = df.withColumn("_v", v)
-    # Valid JSON whose first non-blank character is "{" is an object.
-    is_object = F.col("_v").isNotNull() & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
-    return with_v.withColumn("_obj", is_object).withColumns(
-        {f"_t_{name}": F.when(F.col("_obj"), _json_type(F.col("_v"), name)) for name in PAYLOAD_FIELDS}
+    parsed = F.from_json(text, PAYLOAD_VARIANT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"})
+    with_j = df.withColumn("_j", F.when(F.col("value").isNotNull() & (F.length("value") > 0), parsed))
+    # Complete JSON whose first non-blank character is "{" is an object.
+    is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_MALFORMED}").isNull()
+                 & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False)))
+    return with_j.withColumn("_obj", is_object).withColumns(
+        {f"_t_{name}": F.when(F.col("_obj"), _json_type(F.col(f"_j.{name}"))) for name in PAYLOAD_FIELDS}
     )
 
 
-def _timestamp_value(v: Column, t: Column) -> Column:
+def _timestamp_value(t: Column) -> Column:
     """The instant of the timestamp field, cut to whole seconds.
 
     A string must be an ISO-8601 instant with Z or an offset; a JSON number
     is seconds since the epoch. Anything else gives NULL.
     """
-    raw = _field(v, "timestamp")
+    raw = F.col("_j.timestamp")
     as_text = F.try_variant_get(raw, "$", "string")
     from_text = F.when(as_text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(as_text))
     from_epoch = F.timestamp_seconds(F.try_variant_get(raw, "$", "decimal(38,9)"))
@@ -74,16 +78,16 @@ def _timestamp_value(v: Column, t: Column) -> Column:
 
 
 def _typed_columns() -> list[Column]:
-    v = F.col("_v")
     cols = []
     for name in PAYLOAD_FIELDS:
         t = F.col(f"_t_{name}")
+        field = F.col(f"_j.{name}")
         if name in INT_FIELDS:
-            cols.append(F.when(_is_integer(t), F.try_variant_get(v, f"$.{name}", "int")).alias(name))
+            cols.append(F.when(_is_integer(t), F.try_variant_get(field, "$", "int")).alias(name))
         elif name in NUMBER_FIELDS:
-            cols.append(F.when(_is_number(t), F.try_variant_get(v, f"$.{name}", "double")).alias(name))
+            cols.append(F.when(_is_number(t), F.try_variant_get(field, "$", "double")).alias(name))
         else:
-            cols.append(_timestamp_value(v, t).alias("event_ts"))
+            cols.append(_timestamp_value(t).alias("event_ts"))
     return cols
 
 
@@ -118,7 +122,7 @@ def _reason() -> Column:
         bad_type = bad_type | ~_is_number(F.col(f"_t_{n}"))
     t_ts = F.col("_t_timestamp")
     bad_type = bad_type | ~((t_ts == "STRING") | _is_number(t_ts))
-    status = F.try_variant_get(F.col("_v"), "$.status", "int")
+    status = F.try_variant_get(F.col("_j.status"), "$", "int")
     unconvertible = F.lit(False)
     for n in (*INT_FIELDS, *NUMBER_FIELDS):
         unconvertible = unconvertible | F.col(n).isNull()
