@@ -25,6 +25,7 @@ SQL_CASES = [
     ("training_projection", features.TRAINING_PROJECTION_SQL),
     ("meter_feature_history", features.METER_FEATURE_HISTORY_SQL),
     ("feature_lookback_scan", tables.FEATURE_LOOKBACK_SCAN_SQL),
+    ("meter_reporting_gaps", features.METER_REPORTING_GAPS_SQL),
 ]
 
 
@@ -131,3 +132,12 @@ def test_chronological_split_cutoff(spark, tables_dir):
     first_test = test.agg(F.min("window_start")).first()[0]
     assert first_test == cutoff
     assert split.filter((F.col("split") == "train") & (F.col("window_start") >= cutoff)).count() == 0
+
+
+def test_reporting_gaps_hand_worked(spark):
+    _, windows = _meter_windows(spark, [2] * 10, missing=(4, 5, 8))
+    gaps = features.meter_reporting_gaps(windows).orderBy("gap_start").collect()
+    assert [(g.gap_start, g.gap_end, g.missing_windows) for g in gaps] == [
+        (datetime(2024, 1, 1, 0, 15), datetime(2024, 1, 1, 0, 25), 2),
+        (datetime(2024, 1, 1, 0, 35), datetime(2024, 1, 1, 0, 40), 1),
+    ]

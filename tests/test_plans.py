@@ -57,3 +57,9 @@ def test_sliding_windows_copy_hourly_partials_not_readings(spark, sf):
     plan = plan_of(rollups.meter_sliding_daily_power(tables.read_readings(spark, sf)))
     assert "Expand" not in plan
     assert plan.index("Generate") < plan.rindex("HashAggregate")
+
+
+def test_lookback_filter_reaches_the_scan(spark, sf):
+    windows = tables.read_feature_windows(spark, sf)
+    plan = plan_of(tables.feature_lookback_scan(windows, tables.latest_window_end(windows)))
+    assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start," in plan

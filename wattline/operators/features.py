@@ -146,6 +146,26 @@ def meter_feature_history(windows: DataFrame, depth: int = 3) -> DataFrame:
         "meter_id", "recency", "window_start", *FEATURE_MEASURES)
 
 
+def meter_reporting_gaps(windows: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Per meter, each run of missing windows between two stored windows.
+
+    One row per pair of consecutive stored windows of a meter that are more
+    than one window apart: gap_start (end of the window before the outage),
+    gap_end (start of the next stored window) and missing_windows, the
+    number of whole windows in between. Repeated windows are no gap.
+    """
+    prev_start = F.lag("window_start", 1).over(by_meter())
+    step = F.unix_micros("window_start") - F.unix_micros(prev_start)
+    width_us = width_minutes * 60_000_000
+    gaps = windows.select("meter_id", "window_start", prev_start.alias("_prev"), step.alias("_step"))
+    return gaps.filter(F.col("_step") > width_us).select(
+        "meter_id",
+        (F.col("_prev") + F.expr(f"INTERVAL {width_minutes} MINUTES")).alias("gap_start"),
+        F.col("window_start").alias("gap_end"),
+        (F.col("_step") / F.lit(width_us) - 1).cast("bigint").alias("missing_windows"),
+    )
+
+
 def feature_vectors(training: DataFrame) -> DataFrame:
     """The 16 inputs of each row packed, in order, into an array of doubles.
 
@@ -264,3 +284,8 @@ METER_FEATURE_HISTORY_SQL = (
     f"SELECT meter_id, recency, window_start, {', '.join(FEATURE_MEASURES)} FROM ("
     f"SELECT *, CAST(row_number() OVER (PARTITION BY meter_id ORDER BY window_start DESC) AS INTEGER) AS recency "
     f"FROM ({_WIDE_WINDOWS_SQL})) WHERE recency <= 3")
+METER_REPORTING_GAPS_SQL = (
+    "SELECT meter_id, p + INTERVAL 5 MINUTES AS gap_start, window_start AS gap_end, "
+    "CAST((epoch_us(window_start) - epoch_us(p)) // 300000000 - 1 AS BIGINT) AS missing_windows FROM ("
+    "SELECT meter_id, window_start, lag(window_start) OVER (PARTITION BY meter_id ORDER BY window_start) AS p "
+    "FROM feature_windows) WHERE epoch_us(window_start) - epoch_us(p) > 300000000")

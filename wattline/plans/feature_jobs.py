@@ -52,6 +52,10 @@ def meter_feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.meter_feature_history(_windows(spark, tables_dir))
 
 
+def meter_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.meter_reporting_gaps(_windows(spark, tables_dir))
+
+
 def feature_lookback_scan(spark: SparkSession, tables_dir: str, as_of=None, days: int = 90) -> DataFrame:
     """Windows of the ``days`` before ``as_of`` (default: the latest stored window end)."""
     windows = _windows(spark, tables_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.functions import status
 from wattline.session import run_folder
@@ -31,7 +32,7 @@ def replayed_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings encoded as topic messages, written to a file log of the topic."""
     folder = run_folder(spark, "encode_messages")
-    encoded = messages.with_envelope(messages.encode_messages(tables.read_readings(spark, tables_dir)))
+    encoded = messages.with_envelope(messages.encode_messages(tables.read_readings(spark, tables_dir)), partitions=16)
     encoded.write.parquet(f"{folder}/topic")
     return spark.read.parquet(f"{folder}/topic").select("key", "value")
 
@@ -58,7 +59,5 @@ def incremental_reading_scan(spark: SparkSession, tables_dir: str, last_ts=None)
 
 def reading_high_water_mark(spark: SparkSession, tables_dir: str, last_ts=None) -> DataFrame:
     """Row count and latest event time of the increment after ``last_ts``."""
-    from pyspark.sql import functions as F
-
     increment = tables.incremental_reading_scan(tables.read_readings(spark, tables_dir), last_ts)
     return increment.agg(F.count(F.lit(1)).alias("row_count"), F.max("event_ts").alias("max_event_ts"))

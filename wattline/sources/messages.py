@@ -195,9 +195,16 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_envelope(encoded: DataFrame, topic: str = READINGS_TOPIC) -> DataFrame:
-    """Adds the topic column a Kafka sink (or a file log of the topic) expects."""
-    return encoded.withColumn("topic", F.lit(topic))
+def with_envelope(encoded: DataFrame, topic: str = READINGS_TOPIC, partitions: int | None = None) -> DataFrame:
+    """Adds the topic, and optionally a partition chosen by key, for a Kafka sink or a file log.
+
+    With ``partitions`` a key always maps to the same partition, so one
+    building's readings stay in order; without it the broker chooses.
+    """
+    out = encoded.withColumn("topic", F.lit(topic))
+    if partitions:
+        out = out.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    return out
 
 
 def replayed_message_dedup(messages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.schema import FEATURE_MEASURES, READING_COLUMNS
+from wattline.schema import FEATURE_MEASURES
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -120,8 +120,6 @@ def stream_readings(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     return widen_readings(stream_table(spark, tables_dir, "readings", max_files_per_trigger))
 
 
-READING_COLUMN_NAMES = READING_COLUMNS
-
 # Reference SQL (DuckDB) of the scans without a cursor, and of the lookback
 # from the latest stored window end.
 INCREMENTAL_READING_SCAN_SQL = (
