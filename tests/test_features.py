@@ -141,3 +141,32 @@ def test_reporting_gaps_hand_worked(spark):
         (datetime(2024, 1, 1, 0, 15), datetime(2024, 1, 1, 0, 25), 2),
         (datetime(2024, 1, 1, 0, 35), datetime(2024, 1, 1, 0, 40), 1),
     ]
+
+
+def test_many_copies_across_partitions_match_brute_force(spark):
+    from wattline.schema import FEATURE_WINDOW_COLUMNS
+
+    # Made-up windows of one meter; the third window is repeated 40 times.
+    start = datetime(2024, 1, 1)
+    rows = []
+    for w in range(8):
+        copies = 40 if w == 2 else (2 if w == 5 else 1)
+        for _ in range(copies):
+            ts = start + timedelta(minutes=5 * w)
+            rows.append((ts, ts + timedelta(minutes=5), 7, 0.1 * w, 0.01 * w, 230.0 + w, 1.0 + w, 2 * (w % 2),
+                         False, w % 2 == 1, False, False))
+    schema = ("window_start timestamp, window_end timestamp, meter_id int, power_5m_avg double, "
+              "power_5m_std double, voltage_5m_avg double, voltage_5m_std double, window_status int, "
+              "rare_failure boolean, spike_anomaly boolean, low_consumption boolean, voltage_anomaly boolean")
+    df = spark.createDataFrame(rows, schema).repartition(5)
+    assert list(df.columns) == list(FEATURE_WINDOW_COLUMNS)
+    got = sorted((r.window_start, r.lag1_power_avg, r.lag2_power_avg, r.lag3_power_avg, r.delta_power, r.label_spike)
+                 for r in features.with_model_columns(df, labelled=True).collect())
+    ordered = sorted(rows)
+    expected = []
+    for i, r in enumerate(ordered):
+        lag = [ordered[i - n][3] if i - n >= 0 else None for n in (1, 2, 3)]
+        nxt = ordered[i + 1] if i + 1 < len(ordered) else None
+        expected.append((r[0], *lag, r[3] - lag[0] if lag[0] is not None else None,
+                         (1 if nxt[9] else 0) if nxt else None))
+    assert sorted(got, key=str) == sorted(expected, key=str)

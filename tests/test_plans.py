@@ -50,7 +50,10 @@ def test_rollup_reads_only_the_columns_it_needs(spark, sf):
 
 def test_lags_and_leads_share_one_exchange(spark, sf):
     plan = plan_of(features.training_features(tables.read_feature_windows(spark, sf)))
+    # One scan, one exchange folding copies, one exchange by meter for every lag and lead.
+    assert plan.count("FileScan parquet") == 1
     assert plan.count("Exchange hashpartitioning(meter_id") == 1
+    assert plan.count("Exchange") == 2
 
 
 def test_sliding_windows_copy_hourly_partials_not_readings(spark, sf):

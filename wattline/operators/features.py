@@ -32,29 +32,105 @@ _MEASURE_OF = {("power", "avg"): "power_5m_avg", ("power", "std"): "power_5m_std
                ("voltage", "avg"): "voltage_5m_avg", ("voltage", "std"): "voltage_5m_std"}
 
 
-def label_columns() -> list[Column]:
-    """The next row's flags as 0/1; NULL for a meter's last row (unknown future)."""
-    return [F.lead(F.col(flag_name), 1).over(by_meter()).cast("int").alias(label) for label, flag_name in LABELS]
+_LAG_SOURCES = tuple(dict.fromkeys(_MEASURE_OF.values()))
+_LABEL_SOURCES = tuple(flag_name for _, flag_name in LABELS)
+DEPTH = 3
 
 
-def lag_columns() -> list[Column]:
+def _collapse(windows: DataFrame) -> DataFrame:
+    """Identical rows of one input partition folded into one row with ``_copies``.
+
+    Grouping also by the input partition keeps every group within one input
+    split, so even a row repeated across a large share of the table becomes
+    many bounded groups; consecutive groups with equal values are handled
+    like any other rows by the lag arithmetic.
+    """
+    tagged = windows.withColumn("_part", F.spark_partition_id())
+    return tagged.groupBy(*windows.columns, "_part").agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _neighbour_columns(labelled: bool) -> list[Column]:
+    """Per distinct row: the previous three distinct rows' values and copies, and the next row's flags."""
+    w = Window.partitionBy("meter_id").orderBy("window_start", "_tie", "_part")
     cols = []
+    for j in range(1, DEPTH + 1):
+        cols.append(F.lag("_copies", j).over(w).alias(f"_c{j}"))
+        cols += [F.lag(c, j).over(w).alias(f"_p{j}_{c}") for c in _LAG_SOURCES]
+    if labelled:
+        cols += [F.lead(c, 1).over(w).alias(f"_n_{c}") for c in _LABEL_SOURCES]
+    return cols
+
+
+def _back(col: str, j: int, k: int | None) -> Column:
+    """Value of ``col`` in the j-th row before copy ``k`` of a row (None: a copy past the third)."""
+    if k is None or j < k:
+        return F.col(col)
+    r = F.lit(j - k + 1)
+    return (F.when(r <= F.col("_c1"), F.col(f"_p1_{col}"))
+            .when(r <= F.col("_c1") + F.col("_c2"), F.col(f"_p2_{col}"))
+            .otherwise(F.col(f"_p3_{col}")))
+
+
+def _copy_class(k: int | None, last: bool, labelled: bool, base: list[str]) -> Column:
+    """Output values of one class of copies of a row.
+
+    Copies 1 to 3 each see a different mix of their twins and earlier rows;
+    every copy past the third has its twins as lags; the last copy's next
+    row is the following distinct row, every other copy's is its twin.
+    """
+    fields = [F.col(c).alias(c) for c in base]
     for name in LAG_COLUMNS:
-        n = int(name[3])
+        j = int(name[3])
         measure, stat = name.split("_")[1], name.split("_")[2]
-        cols.append(F.lag(F.col(_MEASURE_OF[(measure, stat)]), n).over(by_meter()).alias(name))
-    return cols
+        fields.append(_back(_MEASURE_OF[(measure, stat)], j, k).alias(name))
+    fields.append((F.col("power_5m_avg") - _back("power_5m_avg", 1, k)).alias("delta_power"))
+    fields.append((F.col("voltage_5m_avg") - _back("voltage_5m_avg", 1, k)).alias("delta_voltage"))
+    if labelled:
+        for label, flag_name in LABELS:
+            own = F.col(flag_name)
+            nxt = F.col(f"_n_{flag_name}")
+            if last:
+                value = nxt
+            elif k is None:
+                value = own
+            else:
+                value = F.when(F.lit(k) < F.col("_copies"), own).otherwise(nxt)
+            fields.append(value.cast("int").alias(label))
+    return F.struct(*fields)
 
 
-def delta_columns() -> list[Column]:
-    return [
-        (F.col("power_5m_avg") - F.lag("power_5m_avg", 1).over(by_meter())).alias("delta_power"),
-        (F.col("voltage_5m_avg") - F.lag("voltage_5m_avg", 1).over(by_meter())).alias("delta_voltage"),
-    ]
+def with_model_columns(windows: DataFrame, labelled: bool) -> DataFrame:
+    """Adds (labels,) calendar, lag and delta columns; one output row per input row.
+
+    Rows of one meter are ordered by window start; lags step over rows, so
+    they jump gaps, and a repeated row's previous row is its twin. Identical
+    rows are first folded, per input partition, into one row with a copy
+    count (a partial aggregation), so the window over each meter sees at
+    most one row per distinct window and input split, however many copies a
+    row has. Copies are then unfolded in place: copies 1 to 3 and the last
+    copy get their own lags and labels, the copies in between are identical.
+    """
+    base = list(windows.columns)
+    collapsed = _collapse(windows).withColumn("_tie", F.xxhash64(*[F.col(c) for c in base]))
+    neighbours = collapsed.select("*", *_neighbour_columns(labelled))
+    n = F.col("_copies")
+    classes = F.array(
+        *[F.struct(F.lit(k).alias("k"), (n >= k).alias("ok"), F.lit(1).cast("bigint").alias("m"),
+                   _copy_class(k, False, labelled, base).alias("row")) for k in range(1, DEPTH + 1)],
+        F.struct(F.lit(DEPTH + 1).alias("k"), (n >= DEPTH + 1).alias("ok"), F.lit(1).cast("bigint").alias("m"),
+                 _copy_class(None, True, labelled, base).alias("row")),
+        F.struct(F.lit(0).alias("k"), (n >= DEPTH + 2).alias("ok"), (n - DEPTH - 1).alias("m"),
+                 _copy_class(None, False, labelled, base).alias("row")),
+    )
+    unfolded = neighbours.select(F.explode(classes).alias("c")).filter(F.col("c.ok"))
+    rows = unfolded.select("c.row.*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("c.m"))).alias("_i"))
+    rows = rows.drop("_i")
+    return rows.select("*", *calendar_columns(F.col("window_start")))
 
 
 def next_window_labels(windows: DataFrame) -> DataFrame:
-    return windows.select("meter_id", "window_start", *label_columns())
+    """Each window with the next row's flags as 0/1; NULL for a meter's last row (unknown future)."""
+    return with_model_columns(windows, labelled=True).select("meter_id", "window_start", *LABEL_COLUMNS)
 
 
 def calendar_features(windows: DataFrame) -> DataFrame:
@@ -63,12 +139,12 @@ def calendar_features(windows: DataFrame) -> DataFrame:
 
 
 def lag_features(windows: DataFrame) -> DataFrame:
-    return windows.select("meter_id", "window_start", *lag_columns())
+    return with_model_columns(windows, labelled=False).select("meter_id", "window_start", *LAG_COLUMNS)
 
 
 def delta_features(windows: DataFrame) -> DataFrame:
     """Change of mean power and voltage from the meter's previous row."""
-    return windows.select("meter_id", "window_start", *delta_columns())
+    return with_model_columns(windows, labelled=False).select("meter_id", "window_start", *DELTA_COLUMNS)
 
 
 def _no_null_or_nan(df: DataFrame, columns) -> Column:
@@ -92,13 +168,6 @@ def complete_feature_rows(windows: DataFrame) -> DataFrame:
     return complete_rows(windows)
 
 
-def with_model_columns(windows: DataFrame, labelled: bool) -> DataFrame:
-    """Adds (labels,) calendar, lag and delta columns in one window pass."""
-    extra = [*(label_columns() if labelled else []), *calendar_columns(F.col("window_start")),
-             *lag_columns(), *delta_columns()]
-    return windows.select("*", *extra)
-
-
 def training_features(windows: DataFrame) -> DataFrame:
     """Labelled training rows from stored feature windows.
 
@@ -157,7 +226,8 @@ def meter_reporting_gaps(windows: DataFrame, width_minutes: int = 5) -> DataFram
     prev_start = F.lag("window_start", 1).over(by_meter())
     step = F.unix_micros("window_start") - F.unix_micros(prev_start)
     width_us = width_minutes * 60_000_000
-    gaps = windows.select("meter_id", "window_start", prev_start.alias("_prev"), step.alias("_step"))
+    distinct = windows.select("meter_id", "window_start").distinct()
+    gaps = distinct.select("meter_id", "window_start", prev_start.alias("_prev"), step.alias("_step"))
     return gaps.filter(F.col("_step") > width_us).select(
         "meter_id",
         (F.col("_prev") + F.expr(f"INTERVAL {width_minutes} MINUTES")).alias("gap_start"),
