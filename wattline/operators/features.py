@@ -61,42 +61,26 @@ def _neighbour_columns(labelled: bool) -> list[Column]:
     return cols
 
 
-def _back(col: str, j: int, k: int | None) -> Column:
-    """Value of ``col`` in the j-th row before copy ``k`` of a row (None: a copy past the third)."""
+def _back(col: str, j: int, k: int | None) -> str:
+    """SQL for ``col`` in the j-th row before copy ``k`` of a row (None: a copy past the third)."""
     if k is None or j < k:
-        return F.col(col)
-    r = F.lit(j - k + 1)
-    return (F.when(r <= F.col("_c1"), F.col(f"_p1_{col}"))
-            .when(r <= F.col("_c1") + F.col("_c2"), F.col(f"_p2_{col}"))
-            .otherwise(F.col(f"_p3_{col}")))
+        return f"`{col}`"
+    r = j - k + 1
+    return (f"CASE WHEN {r} <= _c1 THEN `_p1_{col}` WHEN {r} <= _c1 + _c2 THEN `_p2_{col}` "
+            f"ELSE `_p3_{col}` END")
 
 
-def _copy_class(k: int | None, last: bool, labelled: bool, base: list[str]) -> Column:
-    """Output values of one class of copies of a row.
+# Kinds of copies of one folded row: copies 1 to 3 each see a different
+# mix of twins and earlier rows; LAST is the last copy when there are more
+# than three; MIDDLE stands for every copy between the third and the last,
+# which all have their twins as lags and as next row.
+LAST, MIDDLE = DEPTH + 1, DEPTH + 2
 
-    Copies 1 to 3 each see a different mix of their twins and earlier rows;
-    every copy past the third has its twins as lags; the last copy's next
-    row is the following distinct row, every other copy's is its twin.
-    """
-    fields = [F.col(c).alias(c) for c in base]
-    for name in LAG_COLUMNS:
-        j = int(name[3])
-        measure, stat = name.split("_")[1], name.split("_")[2]
-        fields.append(_back(_MEASURE_OF[(measure, stat)], j, k).alias(name))
-    fields.append((F.col("power_5m_avg") - _back("power_5m_avg", 1, k)).alias("delta_power"))
-    fields.append((F.col("voltage_5m_avg") - _back("voltage_5m_avg", 1, k)).alias("delta_voltage"))
-    if labelled:
-        for label, flag_name in LABELS:
-            own = F.col(flag_name)
-            nxt = F.col(f"_n_{flag_name}")
-            if last:
-                value = nxt
-            elif k is None:
-                value = own
-            else:
-                value = F.when(F.lit(k) < F.col("_copies"), own).otherwise(nxt)
-            fields.append(value.cast("int").alias(label))
-    return F.struct(*fields)
+
+def _kind_value(per_copy, past_third: str) -> str:
+    """SQL choosing ``per_copy(k)`` for copies 1 to 3 and ``past_third`` for the later kinds."""
+    branches = " ".join(f"WHEN {k} THEN {per_copy(k)}" for k in range(1, DEPTH + 1))
+    return f"CASE _kind {branches} ELSE {past_third} END"
 
 
 def with_model_columns(windows: DataFrame, labelled: bool) -> DataFrame:
@@ -113,18 +97,24 @@ def with_model_columns(windows: DataFrame, labelled: bool) -> DataFrame:
     base = list(windows.columns)
     collapsed = _collapse(windows).withColumn("_tie", F.xxhash64(*[F.col(c) for c in base]))
     neighbours = collapsed.select("*", *_neighbour_columns(labelled))
-    n = F.col("_copies")
-    classes = F.array(
-        *[F.struct(F.lit(k).alias("k"), (n >= k).alias("ok"), F.lit(1).cast("bigint").alias("m"),
-                   _copy_class(k, False, labelled, base).alias("row")) for k in range(1, DEPTH + 1)],
-        F.struct(F.lit(DEPTH + 1).alias("k"), (n >= DEPTH + 1).alias("ok"), F.lit(1).cast("bigint").alias("m"),
-                 _copy_class(None, True, labelled, base).alias("row")),
-        F.struct(F.lit(0).alias("k"), (n >= DEPTH + 2).alias("ok"), (n - DEPTH - 1).alias("m"),
-                 _copy_class(None, False, labelled, base).alias("row")),
-    )
-    unfolded = neighbours.select(F.explode(classes).alias("c")).filter(F.col("c.ok"))
-    rows = unfolded.select("c.row.*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("c.m"))).alias("_i"))
-    rows = rows.drop("_i")
+    kinds = F.expr(f"filter(sequence(1, {MIDDLE}), k -> CASE WHEN k <= {DEPTH} THEN k <= _copies "
+                   f"WHEN k = {LAST} THEN _copies >= {LAST} ELSE _copies >= {MIDDLE} END)")
+    unfolded = neighbours.select("*", F.explode(kinds).alias("_kind"))
+    values = [F.col(c) for c in base]
+    for name in LAG_COLUMNS:
+        j = int(name[3])
+        source = _MEASURE_OF[(name.split("_")[1], name.split("_")[2])]
+        values.append(F.expr(_kind_value(lambda k: _back(source, j, k), f"`{source}`")).alias(name))
+    for name, source in (("delta_power", "power_5m_avg"), ("delta_voltage", "voltage_5m_avg")):
+        prev = _kind_value(lambda k: _back(source, 1, k), f"`{source}`")
+        values.append(F.expr(f"`{source}` - ({prev})").alias(name))
+    if labelled:
+        for label, flag_name in LABELS:
+            per_copy = (lambda k, f=flag_name: f"CASE WHEN {k} < _copies THEN `{f}` ELSE `_n_{f}` END")
+            past = f"CASE WHEN _kind = {LAST} THEN `_n_{flag_name}` ELSE `{flag_name}` END"
+            values.append(F.expr(f"CAST({_kind_value(per_copy, past)} AS INT)").alias(label))
+    copies = F.expr(f"CASE WHEN _kind = {MIDDLE} THEN _copies - {DEPTH + 1} ELSE CAST(1 AS BIGINT) END")
+    rows = unfolded.select(*values, F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias("_i")).drop("_i")
     return rows.select("*", *calendar_columns(F.col("window_start")))
 
 
