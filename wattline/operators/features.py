@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.calendar import calendar_columns
 from wattline.operators import rollups
+from wattline.session import work_root
 from wattline.schema import (
     CALENDAR_COLUMNS,
     DELTA_COLUMNS,
@@ -281,7 +282,13 @@ def chronological_cutoff(training: DataFrame, test_fraction: float = 0.2):
 
 
 def train_test_split_chronological(training: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    """The latest windows, about ``test_fraction`` of rows, are the test side."""
+    """The latest windows, about ``test_fraction`` of rows, are the test side.
+
+    The training rows are written once to the checkpoint directory, since
+    both the cutoff and the split read them.
+    """
+    work_root(training.sparkSession)
+    training = training.checkpoint(eager=True)
     cutoff = chronological_cutoff(training, test_fraction).first()["cutoff"]
     if cutoff is None:
         return training.withColumn("split", F.lit("train"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wattline.functions.prefix import running_max_ascending
 from wattline.operators import rollups
 from wattline.operators.rollups import RollupSpec
+from wattline.session import work_root
 from wattline.sources.messages import parse_with_envelope
 
 _UNIT_US = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
@@ -50,6 +51,7 @@ def late_readings(messages: DataFrame, specs: tuple[RollupSpec, ...] = rollups.S
     )
     # One row per slice, materialized once: both the bucket bounds and the
     # running maximum read it.
+    work_root(messages.sparkSession)
     per_slice = parsed.groupBy("slice").agg(F.max("ts_us").alias("m")).checkpoint(eager=True)
     # The maximum of slices up to b - 2 answers slice b: values are keyed two
     # slices later and ordered before the question asked at the same key.
