@@ -66,3 +66,9 @@ def test_lookback_filter_reaches_the_scan(spark, sf):
     windows = tables.read_feature_windows(spark, sf)
     plan = plan_of(tables.feature_lookback_scan(windows, tables.latest_window_end(windows)))
     assert "PushedFilters: [IsNotNull(window_start), GreaterThanOrEqual(window_start," in plan
+
+
+def test_per_meter_top_rows_are_limited_before_the_shuffle(spark, sf):
+    for df in (feature_jobs.meter_feature_history(spark, sf), rollup_jobs.meter_peak_window(spark, sf)):
+        plan = plan_of(df)
+        assert "row_number(), 3, Partial" in plan or "row_number(), 1, Partial" in plan
