@@ -201,3 +201,32 @@ def test_late_reading_report_matches_a_real_stream(spark, tmp_path):
         expected = _closed(kept.select(*READING_SCHEMA.fieldNames()), spec, delay)
         assert drops.count() >= 1
         assert_same_rows(spark_rows(streamed), spark_rows(expected))
+
+
+def test_incremental_scoring_survives_restarts_and_replays(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/odd"
+    fitted = model.fit_spike_model(feature_jobs.training_features(spark, tables_dir), num_trees=5, max_depth=4)
+    path = model.save_model(fitted, str(tmp_path / "m"))
+    readings = tables.read_readings(spark, tables_dir).filter(F.col("event_ts").isNotNull())
+    batches = _chronological_batches(readings, 3)
+    staged, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for i in range(len(batches)):
+        # The query is stopped after each arrival and started again from its checkpoint.
+        _write_files(staged, batches[: i + 1])
+        await_all([scoring.start_incremental_scoring(spark, _stream(spark, staged), path, out, AVAILABLE_NOW)])
+    got = spark_rows(scoring.scored_results(spark, out))
+    latest = readings.agg(F.max("event_ts")).first()[0]
+    batch = model.score(model.load_model(path), features.scoring_features(readings)).filter(
+        F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(latest - timedelta(minutes=10)))
+    assert len(got) > 0
+    assert_same_rows(got, spark_rows(batch.select("meter_id", "window_start", "prediction")))
+    # A replayed batch (same id, same windows) replaces its own output.
+    replay_out = str(tmp_path / "replay")
+    windows = rollups.rollup(readings, rollups.SCORING_WINDOWS)
+    scorer = scoring.IncrementalScorer(spark, path, replay_out)
+    scorer(windows, 0)
+    once = spark_rows(scoring.scored_results(spark, replay_out))
+    scorer(windows, 0)
+    twice = spark_rows(scoring.scored_results(spark, replay_out))
+    assert len(once) > 0
+    assert_same_rows(twice, once)
