@@ -32,7 +32,8 @@ def replayed_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings encoded as topic messages, written to a file log of the topic."""
     folder = run_folder(spark, "encode_messages")
-    encoded = messages.with_envelope(messages.encode_messages(tables.read_readings(spark, tables_dir)), partitions=16)
+    readings = tables.spread_small_scan(tables.read_readings(spark, tables_dir))
+    encoded = messages.with_envelope(messages.encode_messages(readings), partitions=16)
     encoded.write.parquet(f"{folder}/topic")
     return spark.read.parquet(f"{folder}/topic").select("key", "value")
 

@@ -50,8 +50,20 @@ def read_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return widen_feature_windows(read_table(spark, tables_dir, "feature_windows"))
 
 
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when a scan yields fewer partitions than the session has cores.
+
+    A file with one Parquet row group is read by one task, so per-row work
+    ahead of the first shuffle (JSON parsing) would run on one core. A large
+    input already yields many splits and is returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "meter_messages")
+    """The message log, spread over the cores when it arrives as a few large row groups."""
+    return spread_small_scan(read_table(spark, tables_dir, "meter_messages"))
 
 
 def read_scored_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
