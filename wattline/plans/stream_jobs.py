@@ -99,7 +99,8 @@ def meter_stream_ingest(spark: SparkSession, tables_dir: str, share_landing: boo
     first and the seven rollups then stream from the landed table.
     """
     folder = run_folder(spark, "meter_stream_ingest")
-    service = services.IngestService(spark, folder, AVAILABLE_NOW, share_landing)
+    service = services.IngestService(spark, folder, AVAILABLE_NOW, share_landing,
+                                     spread_partitions=spark.sparkContext.defaultParallelism)
     source = tables.stream_table(spark, tables_dir, "meter_messages")
     if share_landing:
         await_all([service.start_landing(source)])
@@ -113,7 +114,7 @@ def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings landed from the message log; rejects go to quarantine."""
     folder = run_folder(spark, "stream_validated_ingest")
     q = services.start_validated_ingest(tables.stream_table(spark, tables_dir, "meter_messages"), folder,
-                                        AVAILABLE_NOW)
+                                        AVAILABLE_NOW, spark.sparkContext.defaultParallelism)
     await_all([q])
     return read_batch_keyed(spark, f"{folder}/raw_data", READING_SCHEMA)
 

@@ -59,7 +59,9 @@ class IngestService:
     With ``share_landing`` (the default) messages are parsed once: the raw
     table is landed with the exactly-once file sink, and the rollups stream
     from the landed table. Otherwise each rollup reads and parses the source
-    itself, as eight independent queries.
+    itself, as eight independent queries. ``spread_partitions`` spreads each
+    micro-batch over that many tasks before parsing, for file sources with
+    few large files; a Kafka source is already split by topic partition.
     """
 
     spark: SparkSession
@@ -67,6 +69,7 @@ class IngestService:
     trigger: dict | None = None
     share_landing: bool = True
     specs: tuple[RollupSpec, ...] = rollups.SERVICE_ROLLUPS
+    spread_partitions: int | None = None
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     @property
@@ -74,7 +77,11 @@ class IngestService:
         return f"{self.out_root}/raw_data"
 
     def start_landing(self, message_stream_df: DataFrame) -> StreamingQuery:
-        raw = messages.parse_readings(message_stream_df)
+        source = message_stream_df
+        if self.spread_partitions:
+            # A file source with few large files yields few partitions per batch.
+            source = source.repartition(self.spread_partitions)
+        raw = messages.parse_readings(source)
         q = start_file_sink(raw, self.raw_path, f"{self.out_root}/_checkpoints/raw_data", self.trigger)
         self.queries["raw_data"] = q
         return q
@@ -122,9 +129,11 @@ def validated_landing_writer(landed_path: str, quarantine_path: str):
     return write
 
 
-def start_validated_ingest(message_stream_df: DataFrame, out_root: str, trigger: dict | None = None) -> StreamingQuery:
+def start_validated_ingest(message_stream_df: DataFrame, out_root: str, trigger: dict | None = None,
+                           spread_partitions: int | None = None) -> StreamingQuery:
+    source = message_stream_df.repartition(spread_partitions) if spread_partitions else message_stream_df
     fn = validated_landing_writer(f"{out_root}/raw_data", f"{out_root}/quarantine")
-    return start_foreach_batch(message_stream_df, fn, f"{out_root}/_checkpoints/validated", trigger)
+    return start_foreach_batch(source, fn, f"{out_root}/_checkpoints/validated", trigger)
 
 
 def start_exactly_once_append(readings_stream: DataFrame, table_path: str, checkpoint: str,
