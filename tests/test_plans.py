@@ -72,3 +72,12 @@ def test_per_meter_top_rows_are_limited_before_the_shuffle(spark, sf):
     for df in (feature_jobs.meter_feature_history(spark, sf), rollup_jobs.meter_peak_window(spark, sf)):
         plan = plan_of(df)
         assert "row_number(), 3, Partial" in plan or "row_number(), 1, Partial" in plan
+
+
+def test_filters_on_parsed_columns_parse_each_message_once(spark, sf):
+    from pyspark.sql import functions as F
+
+    from wattline.sources import messages
+
+    parsed = messages.parse_readings(tables.read_messages(spark, sf)).filter(F.col("event_ts").isNotNull())
+    assert plan_of(parsed).count("from_json(") == 1

@@ -54,7 +54,11 @@ def _payload(df: DataFrame) -> DataFrame:
     """Adds the parsed payload ``_j``, ``_obj`` and each field's JSON type ``_t_<field>``."""
     text = F.col("value").cast("string")
     parsed = F.from_json(text, PAYLOAD_VARIANT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"})
-    with_j = df.withColumn("_j", F.when(F.col("value").isNotNull() & (F.length("value") > 0), parsed))
+    guarded = F.when(F.col("value").isNotNull() & (F.length("value") > 0), parsed)
+    # Produced by a one-row generator rather than a projection: the optimizer
+    # would otherwise inline the parse into every later filter on a parsed
+    # column and push it below, parsing each message twice.
+    with_j = df.select("*", F.inline(F.array(F.struct(guarded.alias("_j")))))
     # Complete JSON whose first non-blank character is "{" is an object.
     is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_MALFORMED}").isNull()
                  & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False)))
