@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from wattline.llm.encoding import library_encoder, text_slices, with_end_token
 
 #: Costs in tokens of padding: of any window, of a cut after a sentence, of a cut elsewhere in a document.
-WINDOW_COST, SENTENCE_CUT, INNER_CUT = 12, 2, 24
+WINDOW_COST, SENTENCE_CUT, INNER_CUT = 50, 2, 24
 
 #: Tokens packed at once; the stream is cut between documents beyond so many.
 STREAM_TOKENS = 4 << 20

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattline.llm import bpe, packing, token_files
+from wattline.llm import bpe, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
 from wattline.llm.encoding import tokenizer_file
 from wattline.session import run_folder
 
@@ -32,3 +33,44 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes all documents with the tokenization automaton."""
     return bpe.encode_documents(_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), digests=True)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures all documents and says which pass the quality rules."""
+    return quality.judge(_table(spark, folder, "documents")).select("row.doc_id", "*").drop("row")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Learns toxicity from the labelled documents and scores all documents."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity_chain(spark, docs, folder).score(docs)
+    return scored.select("row.doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= toxicity.TOXIC_FROM).alias("toxic"))
+
+
+def toxicity_chain(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityChain:
+    """The chain learnt from ``docs`` and the stored labels: low quality first, then toxicity."""
+    labels = _table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    return toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups all documents by SimHash fingerprints at most two bits apart."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, distance=2)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as WARC files and describes each record as read from them."""
+    written = warc.write_archives(_table(spark, folder, "pages"), run_folder(spark, "web-archive"))
+    return warc.read_archives(written, with_html=False).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings to every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without the 100-byte strings seen earlier."""
+    rows = suffix_dedup.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
