@@ -43,7 +43,9 @@ def _levels(calls: DataFrame) -> DataFrame:
         ready = waits.join(levels, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("other") == F.col("i")), "left")
         ready = ready.groupBy("conv_id", "call_id").agg(F.every(F.col("level").isNotNull()).alias("all"), (F.max("level") + 1).alias("level"))
         done = done.filter("level = 0").union(ready.filter("all").select("conv_id", "call_id", "level")).checkpoint()
-    return done
+    levels = done.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"), "level")
+    stuck = waiting.join(levels, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("call_id") == F.col("i")), "left_anti")
+    return done.union(stuck.withColumn("level", F.lit(None).cast("int")))
 
 
 def _problems(parameters: Column, arguments: Column) -> Column:
@@ -77,17 +79,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     pairs = left.join(right.hint("shuffle_hash"), same, "full_outer").select(
         F.coalesce("l.conv_id", "r.conv_id").alias("conv_id"), F.coalesce("l.call_id", "r.call_id").alias("call_id"),
         F.coalesce("l.turn", "r.turn").alias("turn"), F.col("l.n").isNotNull().alias("called"), F.col("r.n").isNotNull().alias("answered"),
-        F.col("l.tool").alias("tool"), F.col("l.text").alias("arguments"), F.size("l.after").alias("waits"), F.col("r.text").alias("result"))
+        F.col("l.tool").alias("tool"), F.col("l.text").alias("arguments"), F.col("r.text").alias("result"))
     levels = _levels(calls.select("conv_id", "call_id", F.coalesce("after", F.array().cast("array<string>")).alias("after")).filter("call_id is not null"))
-    levels = levels.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"), "level")
+    levels = levels.select(F.col("conv_id").alias("c"), F.col("call_id").alias("i"), "level", F.col("level").isNull().alias("circle"))
     pairs = pairs.join(levels, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("call_id") == F.col("i")), "left").drop("c", "i")
     pairs = pairs.join(tools.select(F.col("tool").alias("known"), "parameters"), F.col("tool") == F.col("known"), "left")
     parsed = pairs.withColumn("given", F.try_parse_json("arguments")).withColumn("fields", F.try_variant_get("given", "$", "map<string,variant>"))
-    circular = F.col("level").isNull() & F.col("circle")
     status = (
-        F.when(~F.col("called"), "no_call").when(circular, "circular").when(F.col("known").isNull(), "unknown_tool")
+        F.when(~F.col("called"), "no_call").when(F.col("circle"), "circular").when(F.col("known").isNull(), "unknown_tool")
         .when(F.col("fields").isNull() | (F.size(_problems(F.col("parameters"), F.col("fields"))) > 0), "bad_arguments")
         .when(~F.col("answered"), "no_result").otherwise("ok"))
-    parsed = parsed.withColumn("circle", F.col("waits") > 0).withColumn("status", status)
+    parsed = parsed.withColumn("status", status)
     record = F.to_json(F.struct(F.col("given").alias("arguments"), F.col("call_id").alias("id"), "result", "status", F.col("tool").alias("tool")))
     return parsed.select("conv_id", F.coalesce("level", F.lit(0)).alias("level"), "turn", "call_id", "status", record.alias("record"))

@@ -120,4 +120,5 @@ def judge(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, unchanged."""
-    return judge(docs).filter("kept").select("row.*")
+    # A filter on a generated column stays above the measures; else each is worked out again within it.
+    return judge(docs).select("row", F.explode(F.array("kept")).alias("_kept")).filter("_kept").select("row.*")

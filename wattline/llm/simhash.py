@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -147,6 +147,8 @@ def keep_first(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> Da
 
     Of rows that repeat this id, the one whose text hashes lowest stays.
     """
-    groups = near_duplicates(docs, shingle_words, distance).filter("doc_id <=> component_id").select("doc_id").distinct()
-    chosen = docs.join(groups.select(F.col("doc_id").alias("_kept")), F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")), "left_semi")
-    return chosen
+    known = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
+    groups = near_duplicates(docs, shingle_words, distance).filter("doc_id <=> component_id").select(known("doc_id").alias("_id"))
+    rows = docs.select(F.struct("*").alias("_row"), known("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    again = F.row_number().over(Window.partitionBy("_id").orderBy("_hash"))
+    return rows.join(groups, "_id", "left_semi").withColumn("_n", again).filter("_n = 1").select("_row.*")

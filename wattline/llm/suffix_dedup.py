@@ -28,7 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from wattline.llm.encoding import text_slices
 from wattline.session import work_root
@@ -265,11 +265,11 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     return copies.union(found.filter("window is null").drop("window")).union(merged)
 
 
-def without_repeats(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataFrame:
+def without_repeats(docs: DataFrame, name_pieces: int = NAME_PIECES, as_text: bool = False) -> DataFrame:
     """Every row of ``docs`` (doc_id, text, any others) without its repeated bytes.
 
     Returns ``row``, the input row as a struct, ``kept`` (the bytes left, end
-    to end), n_bytes, n_removed and n_spans, the number of removed runs. A null
+    to end; with ``as_text`` a string, without characters that a cut splits), n_bytes, n_removed and n_spans, the number of removed runs. A null
     text has no bytes. Of rows that repeat both id and text one counts as the
     first, and texts of under 100 bytes are never repeats.
     """
@@ -295,10 +295,11 @@ def without_repeats(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataFram
                     runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
                     out.append((data[~gone].tobytes(), len(data), int(gone.sum()), runs))
                 kept, *numbers = zip(*out)
-                yield pa.RecordBatch.from_arrays([part["row"], pa.array(kept, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)],
+                kept = pa.array([k.decode(errors="ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+                yield pa.RecordBatch.from_arrays([part["row"], kept, *(pa.array(n, pa.int64()) for n in numbers)],
                                                  ["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    schema = StructType([keyed.schema["row"], StructField("kept", BinaryType()), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans"))])
+    schema = StructType([keyed.schema["row"], StructField("kept", StringType() if as_text else BinaryType()), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans"))])
     return rows.select("row", "text", "spans", "copy").mapInArrow(cut, schema)
 
 
@@ -307,7 +308,6 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
 
     Rows stay, even if nothing of their text does.
     """
-    text = F.decode(F.col("kept"), F.lit("utf-8"))
-    rows = without_repeats(docs)
-    values = {"text": text, "n_chars": F.length(text).cast("long")}
+    rows = without_repeats(docs, as_text=True)
+    values = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return rows.select(*[values[c].alias(c) if c in values else F.col("row")[c].alias(c) for c in docs.columns])
