@@ -26,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -39,7 +40,10 @@ WINDOW, GRAM = 100, 32
 NAME_PIECES = 20_000
 
 #: Text for which one suffix array is made; a name's pieces in a shard stay together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
+
+#: Bits of the bitmaps that sift rows before a shuffle: 16 MB.
+MARKS = 1 << 27
 
 #: Windows that one merge task sorts.
 MERGED_WINDOWS = 500_000
@@ -58,6 +62,8 @@ def _pieces(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     levels, size = {1: data.astype(np.uint64) + np.uint64(1)}, 1
     while 2 * size <= min(len(data), 128):
         levels[2 * size] = _mixed(levels[size][:-size], levels[size][size:])
+        if size < GRAM:
+            del levels[size]
         size *= 2
     strings = least = levels[GRAM] * np.uint64(0xFF51AFD7ED558CCD)
     wide = 1
@@ -91,13 +97,41 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts.to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))])
 
 
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in text_slices(batch["text"], 2 << 20):
-            found = _pieces(*_bytes(batch["text"][start:end]))
-            owner = pa.array(found.pop("text"))
-            yield pa.RecordBatch.from_pydict(
-                {"doc": batch["doc"][start:end].take(owner), "hash": batch["hash"][start:end].take(owner)} | found)
+def _named(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """The pieces of all ``texts``, or those whose name may be ``wanted``."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in text_slices(batch["text"], 1 << 20):
+                found = _pieces(*_bytes(batch["text"][start:end]))
+                if wanted:
+                    known = _marked(wanted.value, found["name"])
+                    found = {k: v[known] for k, v in found.items()}
+                owner = pa.array(found.pop("text"))
+                yield pa.RecordBatch.from_pydict(
+                    {"doc": batch["doc"][start:end].take(owner), "hash": batch["hash"][start:end].take(owner)} | found)
+
+    return texts.mapInArrow(name, "doc long, hash long, start long, count long, name long, whole long")
+
+
+def _marks(hashes: DataFrame) -> Broadcast:
+    """A bitmap of ``MARKS`` bits, one set for each of the hashes (one column).
+
+    Rows without a mark needn't be shuffled to find that nothing matches them.
+    Its size is fixed: beyond as many hashes it lets most rows pass, and the
+    join that follows sorts them out.
+    """
+    bit = F.col(f"`{hashes.columns[0]}`").bitwiseAND(F.lit(MARKS - 1))
+    place = F.shiftright(bit, 6).cast("int")
+    words = hashes.groupBy(place.alias("place")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(`{hashes.columns[0]}` & 63 as int))")).alias("bits"))
+    marks = np.zeros(MARKS // 64, np.int64)
+    found = words.toArrow()
+    marks[found["place"].to_numpy()] = found["bits"].to_numpy()
+    return hashes.sparkSession.sparkContext.broadcast(marks)
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (marks[(hashes & (MARKS - 1)) >> 6] >> (hashes & 63)) & 1 == 1
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -238,10 +272,8 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     """
     work_root(docs.sparkSession)
     texts = _keyed(docs).select("doc", "hash", "text")
-    kinds = "doc long, hash long, start long, count long, name long, whole long"
-    pieces = texts.mapInArrow(_named, kinds)
-    often = pieces.groupBy("name").count().filter("count > 1").select("name")
-    shared = pieces.join(often, "name", "left_semi").checkpoint()
+    often = _named(texts).groupBy("name").count().filter("count > 1").select("name").checkpoint()
+    shared = _named(texts, _marks(often)).join(often, "name", "left_semi").checkpoint()
     place = F.struct("doc", "hash", "start")
     firsts = shared.groupBy("name", "whole").agg(F.min(place).alias("first"), F.min("count").alias("count"))
     firsts = firsts.checkpoint()
@@ -253,8 +285,14 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     open_ = firsts.join(several, "name").select("name", "shards", "first.*", "count")
     open_ = open_.withColumn("shard", F.pmod(F.xxhash64("doc", "hash", "start"), F.col("shards")))
     wanted = open_.groupBy("doc", "hash").agg(F.collect_list(F.struct("name", "shards", "shard", "start", "count")).alias("pieces"))
+    quoted = _marks(open_.select("hash"))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(quoted.value, batch["hash"].to_numpy())))
+
     encoded = F.encode("text", "utf-8")
-    cut = texts.join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
+    cut = texts.mapInArrow(sift, texts.schema).join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
         "doc", "hash", "p.*", F.substring("data", F.col("p.start").cast("int") + 1, F.col("p.count").cast("int") + WINDOW - 1).alias("bytes"))
     ready = cut.repartition("name", "shard").sortWithinPartitions("name", "shard")
     found = ready.mapInArrow(_shards, "doc long, hash long, start long, end long, window binary").checkpoint()
