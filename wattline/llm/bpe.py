@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from wattline.llm.encoding import PieceEncoder, text_slices
 
 #: Answers kept by an automaton before it starts afresh.
-REMEMBERED_ARCS = 1_000_000
+REMEMBERED_ARCS = 300_000
 
 
 class MergeAutomaton:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 700_000
+REMEMBERED_PIECES = 600_000
 
 #: Text handled at once, in bytes.
 SLICE_BYTES = 8 << 20

@@ -27,12 +27,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from wattline.llm.encoding import text_slices
-from wattline.session import work_root
+from wattline.session import run_folder
 
 WINDOW, GRAM = 100, 32
 
@@ -257,10 +257,24 @@ def _merged(windows: pa.Table) -> pa.Table:
     return windows.select(["doc", "hash", "start", "end"]).filter(pa.array(first[place] != np.arange(len(values))))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the columns that order and name texts; null ids come first."""
-    return docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64("text").alias("hash"), "text")
+def _keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of ``docs`` after those that order and name texts; null ids come first."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("hash"), *columns)
+
+
+def _sifted(rows: DataFrame, marks: Broadcast, marked: bool = True) -> DataFrame:
+    """The ``rows`` whose hash is marked, or the others."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(marks.value, batch["hash"].to_numpy()) == marked))
+
+    return rows.mapInArrow(sift, rows.schema)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataFrame:
@@ -270,13 +284,14 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     text. Stretches of one text may overlap. Rows that repeat both id and text
     count once here.
     """
-    work_root(docs.sparkSession)
-    texts = _keyed(docs).select("doc", "hash", "text")
-    often = _named(texts).groupBy("name").count().filter("count > 1").select("name").checkpoint()
-    shared = _named(texts, _marks(often)).join(often, "name", "left_semi").checkpoint()
+    folder = run_folder(docs.sparkSession, "repeated-passages")
+    texts = _keyed(docs, "text")
+    often = _named(texts).groupBy("name").count().filter("count > 1").select("name")
+    often = _stored(often, f"{folder}/names")
+    shared = _stored(_named(texts, _marks(often)).join(often, "name", "left_semi"), f"{folder}/pieces")
     place = F.struct("doc", "hash", "start")
     firsts = shared.groupBy("name", "whole").agg(F.min(place).alias("first"), F.min("count").alias("count"))
-    firsts = firsts.checkpoint()
+    firsts = _stored(firsts, f"{folder}/firsts")
     copies = shared.join(firsts.select("name", "whole", "first"), ["name", "whole"]).filter(place != F.col("first"))
     copies = copies.select("doc", "hash", "start", (F.col("start") + F.col("count") + WINDOW - 1).alias("end"))
 
@@ -285,17 +300,12 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     open_ = firsts.join(several, "name").select("name", "shards", "first.*", "count")
     open_ = open_.withColumn("shard", F.pmod(F.xxhash64("doc", "hash", "start"), F.col("shards")))
     wanted = open_.groupBy("doc", "hash").agg(F.collect_list(F.struct("name", "shards", "shard", "start", "count")).alias("pieces"))
-    quoted = _marks(open_.select("hash"))
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_marked(quoted.value, batch["hash"].to_numpy())))
-
     encoded = F.encode("text", "utf-8")
-    cut = texts.mapInArrow(sift, texts.schema).join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
+    cut = _sifted(texts, _marks(open_.select("hash"))).join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
         "doc", "hash", "p.*", F.substring("data", F.col("p.start").cast("int") + 1, F.col("p.count").cast("int") + WINDOW - 1).alias("bytes"))
     ready = cut.repartition("name", "shard").sortWithinPartitions("name", "shard")
-    found = ready.mapInArrow(_shards, "doc long, hash long, start long, end long, window binary").checkpoint()
+    found = ready.mapInArrow(_shards, "doc long, hash long, start long, end long, window binary")
+    found = _stored(found, f"{folder}/repeats")
 
     windows = found.filter("window is not null")
     groups = -(-windows.count() // MERGED_WINDOWS) or 1
@@ -311,10 +321,16 @@ def without_repeats(docs: DataFrame, name_pieces: int = NAME_PIECES, as_text: bo
     text has no bytes. Of rows that repeat both id and text one counts as the
     first, and texts of under 100 bytes are never repeats.
     """
-    keyed = _keyed(docs)
+    keyed = _keyed(docs, F.struct("*").alias("row"))
+    again = _keyed(docs).groupBy("doc", "hash").count().filter("count > 1")
     spans = repeated_stretches(docs, name_pieces).groupBy("doc", "hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    rows = keyed.join(spans, ["doc", "hash"], "left")
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc", "hash").orderBy("hash")))
+    spans = _stored(spans, run_folder(docs.sparkSession, "repeated-spans"))
+    # Texts without a repeat stay where they are; the rest meet their stretches.
+    marks = _marks(spans.select("hash").union(again.select("hash")))
+    met = _sifted(keyed, marks).join(spans, ["doc", "hash"], "left")
+    met = met.withColumn("copy", F.row_number().over(Window.partitionBy("doc", "hash").orderBy("hash")))
+    alone = _sifted(keyed, marks, marked=False).withColumns({"spans": F.lit(None).cast(spans.schema["spans"].dataType), "copy": F.lit(1)})
+    rows = met.unionByName(alone).withColumn("text", F.col("row.text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -42,12 +42,19 @@ FILE_IDS = 32 << 20
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as bit fields of ``bits`` bits, the last byte filled with zeros."""
-    planes = np.unpackbits(ids.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    whole = ids.astype(">u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return whole[:, 4 - bits // 8:].tobytes()
+    planes = np.unpackbits(whole, axis=1)
     return np.packbits(planes[:, 32 - bits:]).tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of packed ``data``."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, 4 - bits // 8:] = np.frombuffer(data, np.uint8, count * bits // 8).reshape(count, -1)
+        return whole.view(">u4").ravel().astype(np.uint32)
     planes = np.zeros((count, 32), np.uint8)
     planes[:, 32 - bits:] = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits).reshape(count, bits)
     return np.packbits(planes, axis=1).view(">u4").ravel().astype(np.uint32)
