@@ -103,9 +103,11 @@ def judge(docs: DataFrame) -> DataFrame:
     references = language_references(docs)
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("_text"), F.col("lang").alias("_own"))
     rows = _with_counts(rows.withColumn("_words", _words(F.col("_text"))))
-    rows = rows.join(references, F.col("_own").eqNullSafe(F.col("_lang")), "left")
+    # A row of under 2 KB per language: small enough for every task, however many texts there are.
+    rows = rows.join(F.broadcast(references), F.col("_own").eqNullSafe(F.col("_lang")), "left")
     known = F.filter("_words", lambda w: F.array_contains("_common", w))
-    used = F.transform("_common", lambda c: _size(F.filter("_known", lambda w: w == c)).cast("double"))
+    # Naming _known twice keeps it a column of its own, which is worked out once and not for every common word.
+    used = F.transform("_common", lambda c: F.when(F.size("_known") == 0, 0.0).otherwise(_size(F.filter("_known", lambda w: w == c)).cast("double")))
     words = _size(F.col("_words"))
     rows = rows.withColumn("_known", known).withColumn("_used", used).select(
         "row", words.alias("n_words"), F.col("_word_chars").alias("word_chars"), F.col("_classes")[2].cast("long").alias("n_symbols"),
