@@ -18,23 +18,30 @@ from wattline.schema import READINGS_TOPIC
 
 def iso_utc(ts: Column) -> Column:
     """``ts`` as ISO-8601 text in UTC with microseconds and a Z, whatever the session zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from the epoch: wall-clock time of the session zone is ambiguous when clocks go back.
+    seconds = (F.unix_micros(ts).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    wall = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
 
 INT_FIELDS = ("meter_id", "building_id", "status")
 NUMBER_FIELDS = ("power_kw", "voltage_v")
 PAYLOAD_FIELDS = ("meter_id", "building_id", "timestamp", "power_kw", "voltage_v", "status")
 
-# An ISO-8601 instant: date, 'T', time with optional fraction, then Z or an offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+# An ISO-8601 instant: date, 'T', time with optional seconds and fraction, then Z or an offset
+# (+02:00, +0200 or +02).
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
+# The first and last whole second of the years 1 to 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 REASONS = ("empty_value", "not_json", "missing_field", "bad_type", "bad_timestamp", "status_out_of_range")
 
 
-# Each payload field is read as VARIANT, which keeps its JSON type; a
-# payload that is not complete JSON lands in the malformed-record column.
-_MALFORMED = "_malformed_payload"
-PAYLOAD_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name in PAYLOAD_FIELDS) + f", {_MALFORMED} string"
+# Each payload field is read as VARIANT, which keeps its JSON type. The payload
+# is read as the single element of an array: text after the object, or a second
+# object, then shows in the array's size or breaks it.
+PAYLOAD_VARIANT_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS) + ">>"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _json_type(field: Column) -> Column:
@@ -53,16 +60,14 @@ def _is_number(t: Column) -> Column:
 def _payload(df: DataFrame) -> DataFrame:
     """Adds the parsed payload ``_j``, ``_obj`` and each field's JSON type ``_t_<field>``."""
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, PAYLOAD_VARIANT_SCHEMA, {"columnNameOfCorruptRecord": _MALFORMED, "mode": "PERMISSIVE"})
-    guarded = F.when(F.col("value").isNotNull() & (F.length("value") > 0), parsed)
+    is_text = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
+    parsed = F.from_json(F.when(is_text, F.concat(F.lit("["), text, F.lit("]"))), PAYLOAD_VARIANT_SCHEMA, STRICT_JSON)
+    guarded = F.filter(F.array(parsed), lambda a: F.size(a) == 1)
     # Produced by a one-row generator rather than a projection: the optimizer
     # would otherwise inline the parse into every later filter on a parsed
     # column and push it below, parsing each message twice.
-    with_j = df.select("*", F.inline(F.array(F.struct(guarded.alias("_j")))))
-    # Complete JSON whose first non-blank character is "{" is an object.
-    is_object = (F.col("_j").isNotNull() & F.col(f"_j.{_MALFORMED}").isNull()
-                 & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False)))
-    return with_j.withColumn("_obj", is_object).withColumns(
+    with_j = df.select("*", F.inline(F.array(F.struct(F.get(F.get(guarded, F.lit(0)), F.lit(0)).alias("_j")))))
+    return with_j.withColumn("_obj", F.col("_j").isNotNull()).withColumns(
         {f"_t_{name}": F.when(F.col("_obj"), _json_type(F.col(f"_j.{name}"))) for name in PAYLOAD_FIELDS}
     )
 
@@ -75,8 +80,11 @@ def _timestamp_value(t: Column) -> Column:
     """
     raw = F.col("_j.timestamp")
     as_text = F.try_variant_get(raw, "$", "string")
-    from_text = F.when(as_text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(as_text))
-    from_epoch = F.timestamp_seconds(F.try_variant_get(raw, "$", "decimal(38,9)"))
+    full = F.regexp_replace(as_text, r"(T\d{2}:\d{2})([Z+-])", "$1:00$2")
+    full = F.regexp_replace(F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00"), r"(T.*[+-]\d{2})(\d{2})$", "$1:$2")
+    from_text = F.when(as_text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(full))
+    seconds = F.floor(F.try_variant_get(raw, "$", "decimal(38,9)"))
+    from_epoch = F.when(seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds.try_cast("long")))
     ts = F.when(t == "STRING", from_text).when(_is_number(t), from_epoch)
     return F.date_trunc("second", ts)
 
@@ -126,9 +134,9 @@ def _reason() -> Column:
         bad_type = bad_type | ~_is_number(F.col(f"_t_{n}"))
     t_ts = F.col("_t_timestamp")
     bad_type = bad_type | ~((t_ts == "STRING") | _is_number(t_ts))
-    status = F.try_variant_get(F.col("_j.status"), "$", "int")
+    status = F.try_variant_get(F.col("_j.status"), "$", "long")
     unconvertible = F.lit(False)
-    for n in (*INT_FIELDS, *NUMBER_FIELDS):
+    for n in ("meter_id", "building_id", *NUMBER_FIELDS):
         unconvertible = unconvertible | F.col(n).isNull()
     return (
         F.when(F.col("value").isNull() | (F.length("value") == 0), F.lit("empty_value"))
