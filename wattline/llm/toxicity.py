@@ -87,6 +87,9 @@ def fit_linear(ids: np.ndarray, counts: np.ndarray, more: np.ndarray, labels: np
     rows, (used, ids) = rows[common], np.unique(ids[common], return_inverse=True)
     width, total = len(used), max(1, len(labels))
     weights = np.zeros(width + more.shape[1] + 1)
+    # From the share of positive texts on, so that a text without known words keeps about this probability.
+    share = (labels.sum() + 1) / (len(labels) + 2)
+    weights[-1] = np.log(share / (1 - share))
     seen = np.full(len(weights), 1e-8)
     for _ in range(steps):
         scores = np.bincount(rows, weights[ids], len(counts)) + more @ weights[width:-1] + weights[-1]
