@@ -28,9 +28,10 @@ def builder(app_name: str = "wattline", conf: dict[str, str] | None = None) -> S
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, sinks and saved models.
 
-    Uses the session's checkpoint directory (``spark.checkpoint.dir``); only
-    when the session has none, as in a local run, a fresh folder is created
-    and registered as the checkpoint directory.
+    Uses the session's checkpoint directory (``spark.checkpoint.dir``). A local
+    session without one gets a fresh folder, which becomes its checkpoint
+    directory; on a cluster, where each machine would see its own, that is an
+    error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +41,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="wattline-"))
     return sc.getCheckpointDir().rstrip("/")
 
