@@ -26,6 +26,9 @@ COMMON_WORDS, LEAST_FOR_CHARACTERS, LEAST_FOR_WORDS = 20, 50, 100
 #: The largest distances of a text that is kept.
 CHARACTER_DISTANCE, WORD_DISTANCE = 0.3, 0.7
 
+#: Words up to which a place fits the low bits of a hash.
+_PLACES = 1 << 20
+
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != "")
@@ -55,10 +58,18 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     """Adds the fixed rules' counts to rows with ``_text`` and ``_words``."""
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     near = lambda a, i: F.get(a, i)
-    shingles = F.transform("_words", lambda w, i: F.struct(
-        F.xxhash64(w, near(F.col("_words"), i + 1), near(F.col("_words"), i + 2)).alias("h"), i.alias("i")))
+    shingle = lambda i: F.xxhash64(near(F.col("_words"), i), near(F.col("_words"), i + 1), near(F.col("_words"), i + 2))
+    # Hashes that carry their place in the low bits sort as plain numbers. Few places have a neighbour
+    # with the same high bits, and just those are compared by the whole hash.
+    places = F.transform("_words", lambda w, i: shingle(i).bitwiseAND(F.lit(-_PLACES)).bitwiseOR(F.pmod(i, F.lit(_PLACES)).cast("long")))
+    high = lambda x: x.bitwiseAND(F.lit(-_PLACES))
+    alike = lambda x, other: F.coalesce(high(x) == high(other), F.lit(False))
+    before = lambda column, i: near(F.col(column), F.greatest(i - 1, F.lit(0)))
+    close = F.filter("_coarse", lambda x, i: alike(x, near(F.col("_coarse"), i + 1)) | ((i > 0) & alike(x, before("_coarse", i))))
+    all_places = F.sequence(F.lit(0), F.greatest(F.size("_words") - 3, F.lit(0)))
+    open_ = F.when(F.size("_words") < _PLACES, F.transform(close, lambda x: x.bitwiseAND(F.lit(_PLACES - 1)).cast("int"))).otherwise(all_places)
     same = lambda x, other: F.coalesce(x["h"] == other["h"], F.lit(False))
-    repeated = F.filter("_sorted", lambda x, i: same(x, near(F.col("_sorted"), i + 1)) | ((i > 0) & same(x, near(F.col("_sorted"), F.greatest(i - 1, F.lit(0))))))
+    repeated = F.filter("_sorted", lambda x, i: same(x, near(F.col("_sorted"), i + 1)) | ((i > 0) & same(x, before("_sorted", i))))
     covered = F.aggregate(
         F.transform("_places", lambda p, i: F.least(F.lit(3), F.coalesce(near(F.col("_places"), i + 1) - p, F.lit(3)))),
         F.lit(0).cast("long"), lambda s, x: s + x)
@@ -66,7 +77,9 @@ def _with_counts(rows: DataFrame) -> DataFrame:
         rows.withColumn("_word_chars", F.length(F.regexp_replace("_text", SPACES, "")).cast("long"))
         .withColumn("_lines", lines)
         .withColumn("_n_dup_lines", _size(F.col("_lines")) - _size(F.array_distinct("_lines"))).drop("_lines")
-        .withColumn("_sorted", F.sort_array(F.slice(shingles, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))))
+        .withColumn("_coarse", F.sort_array(F.slice(places, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))))
+        .withColumn("_open", open_).drop("_coarse")
+        .withColumn("_sorted", F.sort_array(F.transform("_open", lambda i: F.struct(shingle(i).alias("h"), i.alias("i"))))).drop("_open")
         .withColumn("_places", F.sort_array(F.transform(repeated, lambda x: x["i"]))).drop("_sorted")
         .withColumn("_n_repeat_words", covered).drop("_places")
         .withColumn("_classes", _character_classes("_text", "_word_chars"))
