@@ -91,19 +91,31 @@ class PieceEncoder:
         return take_runs(self._ids, starts, lengths), np.diff(until[bounds])
 
 
-_encoders: dict[int, PieceEncoder] = {}
+_held: dict[str, PieceEncoder] = {}
+
+
+def held_encoder(key: str, make: Callable[[], PieceEncoder]) -> PieceEncoder:
+    """This worker's encoder for ``key``, made when it is first asked for.
+
+    It takes the place of the one before: a worker that goes from one job to
+    the next remembers the pieces of one encoder, not of all.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
 
 
 def library_encoder(tokenizer_json: str) -> PieceEncoder:
     """This worker's encoder for a tokenizers file, without special tokens, truncation or padding."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
+
+    def make() -> PieceEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _encoders[key] = PieceEncoder(
-            lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
-    return _encoders[key]
+        return PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+
+    return held_encoder(tokenizer_json, make)
 
 
 def with_end_token(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ from wattline.llm.encoding import library_encoder, text_slices, with_end_token
 WINDOW_COST, SENTENCE_CUT, INNER_CUT = 50, 2, 24
 
 #: Tokens packed at once; the stream is cut between documents beyond so many.
-STREAM_TOKENS = 4 << 20
+STREAM_TOKENS = 1 << 20
 
 #: A sentence without an end gets places for a cut at this distance.
 INNER_STEP = 128

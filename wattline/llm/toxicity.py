@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from wattline.llm.encoding import PieceEncoder, text_slices
+from wattline.llm.encoding import PieceEncoder, held_encoder, text_slices
 
 FEATURES = 1 << 18
 
@@ -49,14 +49,10 @@ def _hashed(piece: str) -> list[int]:
     return [zlib.crc32(t.encode()) % FEATURES for t in terms]
 
 
-_features: list[PieceEncoder] = []
-
-
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct features of all texts, one text after another, and how many each has."""
-    if not _features:
-        _features.append(PieceEncoder(lambda pieces: [_hashed(p) for p in pieces]))
-    ids, counts = _features[0](texts)
+    encoder = held_encoder("word features", lambda: PieceEncoder(lambda pieces: [_hashed(p) for p in pieces]))
+    ids, counts = encoder(texts)
     pairs = np.unique(np.repeat(np.arange(len(counts)), counts) * FEATURES + ids)
     return pairs % FEATURES, np.bincount(pairs // FEATURES, minlength=len(counts))
 
