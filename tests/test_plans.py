@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from wattline.operators import evaluation, features, rollups
-from wattline.plans import feature_jobs, message_jobs, rollup_jobs
+from wattline.plans import feature_jobs, message_jobs, model_jobs, rollup_jobs
 from wattline.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -56,6 +56,14 @@ def test_lags_and_leads_share_one_exchange(spark, sf):
     assert plan.count("Exchange") == 2
 
 
+def test_scoring_shuffles_once_for_windows_and_once_for_lags(spark, sf):
+    assert plan_of(feature_jobs.scoring_features(spark, sf)).count("Exchange") == 2
+
+
+def test_training_rows_are_not_sorted_as_a_whole(spark, sf):
+    assert "rangepartitioning" not in plan_of(model_jobs.training_rows(spark, sf))
+
+
 def test_sliding_windows_copy_hourly_partials_not_readings(spark, sf):
     plan = plan_of(rollups.meter_sliding_daily_power(tables.read_readings(spark, sf)))
     assert "Expand" not in plan

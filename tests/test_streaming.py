@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
@@ -18,7 +19,8 @@ from wattline.plans import feature_jobs, stream_jobs
 from wattline.schema import READING_SCHEMA
 from wattline.sources import tables
 from wattline.streaming import scoring, services
-from wattline.streaming.runner import AVAILABLE_NOW, await_all, batch_keyed_writer, read_batch_keyed
+from wattline.streaming.runner import (
+    AVAILABLE_NOW, await_all, batch_keyed_writer, list_batch_ids, read_batch_keyed, start_foreach_batch)
 
 STREAM_CASES = [
     ("stream_meter_hourly_power", rollups.METER_HOURLY_POWER, 15),
@@ -140,6 +142,26 @@ def test_ingest_service_lands_every_message(spark, data_root):
     from wattline.sources import messages
 
     assert_same_rows(spark_rows(raw), spark_rows(messages.parse_readings(tables.read_messages(spark, tables_dir))))
+    folder = os.path.dirname(os.path.dirname(raw.inputFiles()[0].removeprefix("file://")))
+    for spec in rollups.SERVICE_ROLLUPS:
+        stored = spark.read.parquet(f"{folder}/{spec.name}")
+        expected = _closed(raw, spec, int(spec.delay.split()[0]))
+        assert_same_rows(spark_rows(stored), spark_rows(expected))
+
+
+def test_one_failing_query_stops_the_service(spark, tmp_path):
+    _write_files(str(tmp_path / "in"), [[(1, 1, datetime(2024, 1, 1), 1.0, 230.0, 0)]])
+    source = _stream(spark, str(tmp_path / "in"))
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made up for the test")
+
+    service = services.IngestService(spark, str(tmp_path / "out"))
+    service.queries = {"sound": start_foreach_batch(source, lambda batch, i: None, str(tmp_path / "a")),
+                       "failing": start_foreach_batch(source, fail, str(tmp_path / "b"))}
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        service.wait()
+    assert not service.queries["sound"].isActive
 
 
 def test_incremental_scoring_equals_batch_however_cut(spark, data_root, tmp_path):
@@ -157,50 +179,32 @@ def test_incremental_scoring_equals_batch_however_cut(spark, data_root, tmp_path
         F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(latest - timedelta(minutes=10)))
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(batch.select("meter_id", "window_start", "prediction")))
+    # Only what a replay of the last batch would read is kept.
+    assert len(list_batch_ids(spark, f"{out}/history")) <= 2
 
 
-def test_late_reading_report_matches_a_real_stream(spark, tmp_path):
-    from wattline.schema import MESSAGE_SCHEMA
-    from wattline.sources import messages
-    from wattline.streaming.late_data import late_readings
-
+def test_late_readings_are_reported_per_rollup(spark, tmp_path):
     t0 = datetime(2024, 1, 1)
-    # Made-up arrivals: (slice, meter, minutes:seconds after t0), one 5-second slice per micro-batch.
-    arrivals = [(0, 1, "00:10"), (1, 1, "10:00"), (2, 1, "00:20"), (3, 1, "11:00"), (4, 1, "00:25"),
-                (4, 2, "10:30"), (5, 1, "20:00"), (6, 1, "09:30"), (7, 2, "12:00"), (8, 1, "09:40"),
-                (9, 2, "40:00")]
-    folder = str(tmp_path / "log")
-    os.makedirs(folder)
-    base = time.time() - 1000
-    by_slice = {}
-    for offset, (sl, meter, mmss) in enumerate(arrivals):
-        m, s = mmss.split(":")
-        ts = t0 + timedelta(minutes=int(m), seconds=int(s))
-        payload = json.dumps({"meter_id": meter, "building_id": 1, "timestamp": ts.isoformat() + "Z",
-                              "power_kw": 1.0 + offset, "voltage_v": 230.0, "status": 0})
-        arrival = (t0 + timedelta(hours=1, seconds=5 * sl + 1)).replace(tzinfo=timezone.utc)
-        by_slice.setdefault(sl, []).append((b"building_1", payload.encode(), "meter-readings", 0, offset, arrival))
+    # Made-up messages: (days until arrival, reading time). The third comes 8 days late, the fourth
+    # 12 minutes behind the latest reading: late for rollups that wait less than that.
+    latest = timedelta(days=8, minutes=30)
+    arrivals = [(0, timedelta()), (8, latest), (16, timedelta(seconds=30)), (16, latest - timedelta(minutes=12))]
+    rows = []
+    for offset, (days, after) in enumerate(arrivals):
+        payload = json.dumps({"meter_id": offset, "building_id": offset, "timestamp": (t0 + after).isoformat() + "Z",
+                              "power_kw": 1.0, "voltage_v": 230.0, "status": 0})
+        arrived = (t0 + timedelta(days=days, hours=1)).replace(tzinfo=timezone.utc)
+        rows.append((b"building_1", payload.encode(), "meter-readings", 0, offset, arrived))
     schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
                         ("partition", pa.int32()), ("offset", pa.int64()),
                         ("timestamp", pa.timestamp("us", tz="UTC"))])
-    for sl, rows in sorted(by_slice.items()):
-        path = os.path.join(folder, f"slice-{sl:03d}.parquet")
-        cols = list(zip(*rows))
-        pq.write_table(pa.Table.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, schema)],
-                                            schema=schema), path)
-        os.utime(path, (base + sl, base + sl))
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
-    stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1").parquet(folder)
-    out = str(tmp_path / "out")
-    for spec in (rollups.METER_MINUTE_TREND, rollups.METER_ANOMALY_WINDOWS):
-        await_all([services.start_rollup(messages.parse_readings(stream), spec, out, AVAILABLE_NOW)])
-        streamed = spark.read.parquet(f"{out}/{spec.name}")
-        drops = late_readings(log, (spec,)).select("offset")
-        kept = messages.parse_with_envelope(log).join(drops, "offset", "left_anti")
-        delay = int(spec.delay.split()[0])
-        expected = _closed(kept.select(*READING_SCHEMA.fieldNames()), spec, delay)
-        assert drops.count() >= 1
-        assert_same_rows(spark_rows(streamed), spark_rows(expected))
+    columns = [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), schema)]
+    pq.write_table(pa.Table.from_arrays(columns, schema=schema), str(tmp_path / "meter_messages.parquet"))
+    report = stream_jobs.stream_finalized_windows(spark, str(tmp_path))
+    late = {r.table_name: (r.n, r.late) for r in report.groupBy("table_name").agg(
+        F.sum("input_rows").alias("n"), F.sum("late_rows").alias("late")).collect()}
+    both = {"meter_minute_trend", "meter_anomaly_windows", "meter_feature_windows"}
+    assert late == {s.name: (4, 2 if s.name in both else 1) for s in rollups.SERVICE_ROLLUPS}
 
 
 def test_incremental_scoring_survives_restarts_and_replays(spark, data_root, tmp_path):

@@ -172,19 +172,30 @@ def training_features(windows: DataFrame) -> DataFrame:
     return complete_rows(full, checked).select("meter_id", "window_start", *MODEL_INPUTS, *LABEL_COLUMNS)
 
 
-def scoring_rows(windows: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _with_plain_lags(windows: DataFrame) -> DataFrame:
+    """Calendar, lag and delta columns of windows that hold each meter and start once."""
+    lags = [F.lag(_MEASURE_OF[(c.split("_")[1], c.split("_")[2])], int(c[3])).over(by_meter()).alias(c)
+            for c in LAG_COLUMNS]
+    deltas = [(F.col(source) - F.lag(source, 1).over(by_meter())).alias(name)
+              for name, source in (("delta_power", "power_5m_avg"), ("delta_voltage", "voltage_5m_avg"))]
+    return windows.select("*", *lags, *deltas, *calendar_columns(F.col("window_start")))
+
+
+def scoring_rows(windows: DataFrame, carry: tuple[str, ...] = (), unique: bool = False) -> DataFrame:
     """Unlabelled model inputs over feature windows (stored or computed).
 
     ``carry`` names extra columns of ``windows`` to keep in the output.
+    ``unique`` says that no meter has two rows with one start, as in the
+    output of a rollup; copies then needn't be folded, which saves a shuffle.
     """
-    full = with_model_columns(windows, labelled=False)
+    full = _with_plain_lags(windows) if unique else with_model_columns(windows, labelled=False)
     checked = [*windows.columns, *CALENDAR_COLUMNS, *LAG_COLUMNS, *DELTA_COLUMNS]
     return complete_rows(full, checked).select("meter_id", "window_start", *MODEL_INPUTS, *carry)
 
 
 def scoring_features(readings: DataFrame) -> DataFrame:
     """Model inputs from raw readings: 5-minute windows, calendar, lags, deltas."""
-    return scoring_rows(rollups.rollup(readings, rollups.SCORING_WINDOWS))
+    return scoring_rows(rollups.rollup(readings, rollups.SCORING_WINDOWS), unique=True)
 
 
 def training_projection(training: DataFrame) -> DataFrame:

@@ -15,13 +15,16 @@ def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judges every message; writes valid readings and the quarantine, returns the verdicts."""
+    """Judges every message and writes it to its side of one table; returns the verdicts.
+
+    The table is partitioned by ``is_valid``: one side holds typed readings,
+    the other is the quarantine, with reasons and original payloads.
+    ``valid_readings`` and ``quarantined_messages`` read just their side.
+    """
     folder = run_folder(spark, "reading_validation_split")
     judged = messages.validate_messages(tables.read_messages(spark, tables_dir))
-    judged.write.parquet(f"{folder}/judged")
-    stored = spark.read.parquet(f"{folder}/judged")
-    messages.valid_readings(stored).write.parquet(f"{folder}/raw_data")
-    messages.quarantined_messages(stored).write.parquet(f"{folder}/quarantine")
+    judged.write.partitionBy("is_valid").parquet(f"{folder}/judged")
+    stored = spark.read.schema(judged.schema).parquet(f"{folder}/judged")
     return stored.select("topic", "partition", "offset", "is_valid", "reason")
 
 
@@ -32,8 +35,7 @@ def replayed_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings encoded as topic messages, written to a file log of the topic."""
     folder = run_folder(spark, "encode_messages")
-    readings = tables.spread_small_scan(tables.read_readings(spark, tables_dir))
-    encoded = messages.with_envelope(messages.encode_messages(readings), partitions=16)
+    encoded = messages.with_envelope(messages.encode_messages(tables.read_readings(spark, tables_dir)), partitions=16)
     encoded.write.parquet(f"{folder}/topic")
     return spark.read.parquet(f"{folder}/topic").select("key", "value")
 

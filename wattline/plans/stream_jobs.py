@@ -11,13 +11,14 @@ trigger over a Kafka source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import rollups
 from wattline.operators.rollups import RollupSpec
 from wattline.plans.model_jobs import ensure_spike_model
 from wattline.schema import READING_SCHEMA
 from wattline.session import run_folder
-from wattline.sources import tables
+from wattline.sources import messages, tables
 from wattline.streaming import scoring, services
 from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed
 
@@ -99,8 +100,7 @@ def meter_stream_ingest(spark: SparkSession, tables_dir: str, share_landing: boo
     first and the seven rollups then stream from the landed table.
     """
     folder = run_folder(spark, "meter_stream_ingest")
-    service = services.IngestService(spark, folder, AVAILABLE_NOW, share_landing,
-                                     spread_partitions=spark.sparkContext.defaultParallelism)
+    service = services.IngestService(spark, folder, AVAILABLE_NOW, share_landing)
     source = tables.stream_table(spark, tables_dir, "meter_messages")
     if share_landing:
         await_all([service.start_landing(source)])
@@ -114,7 +114,7 @@ def stream_validated_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid readings landed from the message log; rejects go to quarantine."""
     folder = run_folder(spark, "stream_validated_ingest")
     q = services.start_validated_ingest(tables.stream_table(spark, tables_dir, "meter_messages"), folder,
-                                        AVAILABLE_NOW, spark.sparkContext.defaultParallelism)
+                                        AVAILABLE_NOW)
     await_all([q])
     return read_batch_keyed(spark, f"{folder}/raw_data", READING_SCHEMA)
 
@@ -129,12 +129,34 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
     return scoring.scored_results(spark, folder)
 
 
-def stream_finalized_windows(spark: SparkSession, tables_dir: str, trigger_seconds: int = 5) -> DataFrame:
-    """Readings of the message log that each service rollup drops as late.
+def stream_finalized_windows(spark: SparkSession, tables_dir: str, slice_days: int = 7) -> DataFrame:
+    """What each service rollup drops as late while the message log arrives.
 
-    The log is replayed in broker arrival order, one micro-batch per
-    ``trigger_seconds`` of broker time; each rollup keeps its own delay.
-    """
-    from wattline.streaming.late_data import late_readings
+    The log lands in slices of ``slice_days`` of broker time. After each, the
+    rollup streams go on from their checkpoints, so what a slice brings for
+    windows closed by the ones before is dropped.
 
-    return late_readings(tables.read_messages(spark, tables_dir), trigger_seconds=trigger_seconds)
+    Returns a row per rollup and micro-batch, as its stream reports them:
+    table_name, batch_id, watermark, input_rows and late_rows. Late readings
+    of one task and window count as one row, since they are combined before
+    the watermark is applied.
+    """
+    folder = run_folder(spark, "stream_finalized_windows")
+    log = tables.read_messages(spark, tables_dir)
+    arrival, width = F.unix_seconds("timestamp"), slice_days * 86_400
+    first, last = log.agg(F.min(arrival), F.max(arrival)).first()
+    reports = []
+    for start in range(first or 0, (last or 0) + 1, width):
+        # Compared as a timestamp, so that a slice reads only its part of the log.
+        until = F.timestamp_seconds(F.lit(start + width))
+        begun = F.col("timestamp") >= F.timestamp_seconds(F.lit(start))
+        arrived = log.filter((F.col("timestamp") < until) & begun | (F.col("timestamp").isNull() & F.lit(start == first)))
+        messages.parse_readings(arrived).write.mode("append").parquet(f"{folder}/arrived")
+        source = spark.readStream.schema(READING_SCHEMA).parquet(f"{folder}/arrived")
+        running = {spec.name: services.start_rollup(source, spec, folder, AVAILABLE_NOW) for spec in rollups.SERVICE_ROLLUPS}
+        await_all(running.values())
+        reports += [(name, p.batchId, p.eventTime.get("watermark"), p.numInputRows,
+                     sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
+                    for name, query in running.items() for p in query.recentProgress]
+    columns = "table_name string, batch_id long, watermark string, input_rows long, late_rows long"
+    return spark.createDataFrame(reports, columns).withColumn("watermark", F.to_timestamp("watermark"))

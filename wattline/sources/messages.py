@@ -116,12 +116,6 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     return typed.select("meter_id", "building_id", "event_ts", "power_kw", "voltage_v", "status")
 
 
-def parse_with_envelope(messages: DataFrame) -> DataFrame:
-    """The parsed reading of each message with its topic, partition, offset and arrival time."""
-    return _payload(messages).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), *_typed_columns())
-
-
 def _reason() -> Column:
     missing = [F.col(f"_t_{n}").isNull() | (F.col(f"_t_{n}") == "VOID") for n in PAYLOAD_FIELDS]
     any_missing = missing[0]

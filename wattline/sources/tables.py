@@ -50,20 +50,8 @@ def read_feature_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return widen_feature_windows(read_table(spark, tables_dir, "feature_windows"))
 
 
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when a scan yields fewer partitions than the session has cores.
-
-    A file with one Parquet row group is read by one task, so per-row work
-    ahead of the first shuffle (JSON parsing) would run on one core. A large
-    input already yields many splits and is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message log, spread over the cores when it arrives as a few large row groups."""
-    return spread_small_scan(read_table(spark, tables_dir, "meter_messages"))
+    return read_table(spark, tables_dir, "meter_messages")
 
 
 def read_scored_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,12 +70,17 @@ def incremental_reading_scan(readings: DataFrame, last_ts=None) -> DataFrame:
     return readings.filter(F.col("event_ts") > cursor)
 
 
-def feature_lookback_scan(feature_windows: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Feature windows with ``window_start >= as_of - days``, by meter and time."""
+def recent_windows(feature_windows: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Feature windows with ``window_start >= as_of - days``, in no order."""
     start = (as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")) - F.expr(
         f"INTERVAL {days * 24} HOURS"
     )
-    return feature_windows.filter(F.col("window_start") >= start).orderBy("meter_id", "window_start")
+    return feature_windows.filter(F.col("window_start") >= start)
+
+
+def feature_lookback_scan(feature_windows: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """The :func:`recent_windows` by meter and time, for readers that need the order."""
+    return recent_windows(feature_windows, as_of, days).orderBy("meter_id", "window_start")
 
 
 def latest_window_end(feature_windows: DataFrame) -> Column:

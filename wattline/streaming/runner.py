@@ -75,6 +75,12 @@ def read_batch_keyed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def remove_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Removes what a running query wrote under ``batch_id``; only the writer of the batch may call this."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def list_batch_ids(spark: SparkSession, path: str) -> list[int]:
     """Batch ids written under ``path`` (a listing of folder names only)."""
     jvm = spark._jvm

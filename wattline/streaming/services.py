@@ -18,6 +18,7 @@ from wattline.operators.rollups import RollupSpec
 from wattline.schema import MESSAGE_SCHEMA, READING_SCHEMA, READINGS_TOPIC
 from wattline.sources import messages
 from wattline.streaming.runner import (
+    await_all,
     batch_keyed_writer,
     start_file_sink,
     start_foreach_batch,
@@ -101,6 +102,10 @@ class IngestService:
             return self.start_rollups()
         return self.start_rollups(messages.parse_readings(message_stream_df))
 
+    def wait(self) -> None:
+        """Waits as long as the queries run; when one fails, stops the others and raises its error."""
+        await_all(self.queries.values())
+
     def stop(self) -> None:
         for q in self.queries.values():
             if q.isActive:
