@@ -19,10 +19,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 300_000
 
 #: Text handled at once, in bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 _BREAKS = (r"(\p{L})([.,;:!?])", r"([^\s\x0b\x1c-\x1f\x{85}\p{Z}])([ \n])")
 
