@@ -21,6 +21,9 @@ from tokenizers import Tokenizer
 #: Pieces a worker remembers before it starts afresh.
 REMEMBERED_PIECES = 300_000
 
+#: Pieces given to a tokenizer at once: what it returns takes far more memory than the ids.
+ENCODED_PIECES = 4096
+
 #: Text handled at once, in bytes.
 SLICE_BYTES = 2 << 20
 
@@ -113,7 +116,12 @@ def library_encoder(tokenizer_json: str) -> PieceEncoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+
+        def encode(pieces: list[str]) -> list[list[int]]:
+            parts = (pieces[i:i + ENCODED_PIECES] for i in range(0, len(pieces), ENCODED_PIECES))
+            return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+        return PieceEncoder(encode)
 
     return held_encoder(tokenizer_json, make)
 
