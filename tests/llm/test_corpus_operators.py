@@ -183,6 +183,13 @@ def test_quality_counts(docs, rows):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_copies_of_junk_do_not_reject_clean_texts(spark):
+    # Made-up texts: clean ones, and a junk text with more copies than there are clean ones.
+    junk = " ".join(f"#{i}|{i * 7}$ QX{i % 40}" for i in range(300))
+    table = spark.createDataFrame([(i, _text(i, 150), "en", "x") for i in range(40)] + [(100 + i, junk, "en", "x") for i in range(80)], SCHEMA)
+    assert {r.doc_id for r in quality.keep_good(table).collect()} == set(range(40))
+
+
 def test_tool_calls_are_linked_checked_and_ordered(spark):
     # Invented calls: a good one that waits, a wrong type, a circle, a result without a call.
     calls = spark.createDataFrame([

@@ -2,12 +2,12 @@
 
 A text is measured by two histograms: its characters by class and its use of
 the language's most common words. The Jensen-Shannon distance (0 to 1) to the
-same histograms over all documents of that language tells tables, symbol soup,
+same histograms over all distinct texts of that language tells tables, symbol soup,
 stuttering and shouting from prose. Both need enough words to mean anything,
 so shorter texts are judged by the fixed rules alone.
 
 Everything is built-in SQL functions on arrays of words, so a document is never
-taken apart into rows and nothing but counts is shuffled.
+taken apart into rows to be measured. Texts are shuffled once, to find copies.
 """
 
 from __future__ import annotations
@@ -87,8 +87,11 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Per language: its character histogram and its most common words with their counts, over all documents."""
-    docs = docs.select("lang", F.coalesce("text", F.lit("")).alias("_text"))
+    """Per language: its character histogram and its most common words with their counts, over all distinct texts.
+
+    A text counts once however many copies it has, so copies of an odd text don't make it the norm.
+    """
+    docs = docs.select("lang", F.coalesce("text", F.lit("")).alias("_text")).distinct()
     characters = (
         docs.withColumn("_word_chars", F.length(F.regexp_replace("_text", SPACES, "")))
         .withColumn("c", _character_classes("_text", "_word_chars"))
