@@ -169,6 +169,23 @@ def test_nearest_vectors_are_found(spark):
     assert found[found.query_id == 50].vec_id.tolist() == list(range(51, 61))
 
 
+def test_copies_of_a_vector_hide_no_neighbours(spark):
+    vectors = np.random.default_rng(4).normal(size=(6000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::2] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.filter("vec_id % 60 in (0, 1)"), 10).toPandas().sort_values(["query_id", "rank"])
+    exact, hits, asked = vectors.astype(float) @ vectors.astype(float).T, 0, 0
+    for query, group in found.groupby("query_id"):
+        exact[query, query] = -np.inf
+        best = np.argsort(-exact[query].round(9), kind="stable")[:10]
+        if query % 2:
+            hits, asked = hits + len(set(best) & set(group.vec_id)), asked + 10
+        else:
+            assert group.vec_id.tolist() == best.tolist()
+    assert asked == 1000 and hits >= 0.9 * asked
+
+
 def test_quality_counts(docs, rows):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     want = []
