@@ -140,8 +140,21 @@ def test_fingerprints_within_two_bits_share_a_component(spark, monkeypatch, crow
 def test_copies_keep_their_first_document(docs):
     kept = simhash.keep_first(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect()]
-    assert len(ids) == len(set(ids)) and 3 in ids and 12 not in ids
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    ids = [i for i, _ in found]
+    assert len(found) == len(set(found)) and 3 in ids and 12 not in ids and None not in ids
+    assert (3, "another text under a used id") in found and all(ids.count(i) == 1 for i in ids if i != 3)
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    # Made-up documents: five without an id, five under one id, and a copy of each with a larger id.
+    texts = [_text(i, 80) for i in range(10)]
+    table = [(None if i < 5 else 7, t, "en", "x") for i, t in enumerate(texts)]
+    table += [*table, *((100 + i, t, "en", "x") for i, t in enumerate(texts))]
+    kept = simhash.keep_first(spark.createDataFrame(table, SCHEMA).repartition(3)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((100 + i if i < 5 else 7, t) for i, t in enumerate(texts))
+    kept = simhash.keep_first(spark.createDataFrame(table[:20], SCHEMA).repartition(3)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
 
 
 def test_toxicity_is_learnt_from_words(spark):

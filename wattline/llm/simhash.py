@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -123,6 +123,13 @@ def fingerprint_links(points: DataFrame, distance: int, blocks: int = 5) -> Data
     return pairs.select(F.col("a.point").alias("a"), F.col("b.point").alias("b")).union(_midpoint_links(crowded, distance)).distinct()
 
 
+def _firsts(found: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``point``, each distinct fingerprint of ``found``, with its ``component`` and the least ``first`` of its rows."""
+    points = found.groupBy(F.col("fingerprint").alias("point")).agg(F.min(first).alias("first")).checkpoint()
+    groups = connected_components(fingerprint_links(points.select("point"), distance))
+    return points.join(groups, points["point"] == groups["node"], "left").select("point", "first", F.coalesce("component", "point").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """Groups ``docs`` (doc_id, text) by near-equal texts.
 
@@ -134,9 +141,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
     work_root(docs.sparkSession)
     found = with_fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), shingle_words)
     found = found.select("row.doc_id", "fingerprint").checkpoint()
-    points = found.groupBy(F.col("fingerprint").alias("point")).agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = connected_components(fingerprint_links(points.select("point"), distance))
-    placed = points.join(groups, points["point"] == groups["node"], "left").select("point", "first", F.coalesce("component", "point").alias("component"))
+    placed = _firsts(found, F.col("doc_id"), distance)
     least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     names = placed.join(least, "component").select(F.col("point").alias("fingerprint"), "component_id")
     return found.join(names, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
@@ -145,10 +150,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 def keep_first(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """One row of ``docs`` per group of near duplicates, unchanged: that with the smallest doc_id.
 
-    Of rows that repeat this id, the one whose text hashes lowest stays.
+    Null ids come last. Of a group's rows that share this id, the one whose
+    text hashes lowest stays. Ids need not be unique: different texts under
+    one id, or without any, are different documents.
     """
-    known = lambda column: F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
-    groups = near_duplicates(docs, shingle_words, distance).filter("doc_id <=> component_id").select(known("doc_id").alias("_id"))
-    rows = docs.select(F.struct("*").alias("_row"), known("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    again = F.row_number().over(Window.partitionBy("_id").orderBy("_hash"))
-    return rows.join(groups, "_id", "left_semi").withColumn("_n", again).filter("_n = 1").select("_row.*")
+    work_root(docs.sparkSession)
+    doc_id = F.col("doc_id").cast("long")
+    # The hash covers the id, so that a null id and the number that stands for it stay apart.
+    key = F.struct(doc_id.isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, "text").alias("hash"))
+    found = with_fingerprints(docs.select(key.alias("key"), "text"), shingle_words).select("row.key", "fingerprint")
+    placed = _firsts(found, F.col("key"), distance)
+    kept = placed.groupBy("component").agg(F.min("first").alias("first")).select("first.id", "first.hash")
+    # Rows that agree in id and text are folded where they are read, so many copies don't meet in one task.
+    rows = docs.select(key.alias("_key"), F.struct("*").alias("_row")).groupBy(F.col("_key.id").alias("id"), F.col("_key.hash").alias("hash"))
+    return rows.agg(F.first("_row").alias("_row")).join(kept, ["id", "hash"], "left_semi").select("_row.*")
