@@ -183,6 +183,30 @@ def test_incremental_scoring_equals_batch_however_cut(spark, data_root, tmp_path
     assert len(list_batch_ids(spark, f"{out}/history")) <= 2
 
 
+def _write_log(path, arrivals):
+    """A message log made up for the tests, of (time of arrival, time of reading)."""
+    rows = []
+    for offset, (arrived, read) in enumerate(arrivals):
+        payload = json.dumps({"meter_id": offset, "building_id": offset, "timestamp": read.isoformat() + "Z",
+                              "power_kw": 1.0, "voltage_v": 230.0, "status": 0})
+        rows.append((b"building_1", payload.encode(), "meter-readings", 0, offset, arrived.replace(tzinfo=timezone.utc)))
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC"))])
+    columns = [pa.array(list(c), type=f.type) for c, f in zip(zip(*rows), schema)]
+    pq.write_table(pa.Table.from_arrays(columns, schema=schema), f"{path}/meter_messages.parquet")
+
+
+def test_readings_some_hours_late_are_reported(spark, tmp_path):
+    # Readings arrive on time for 12 hours; in the last, one comes that is 6 hours late.
+    t0 = datetime(2024, 1, 1)
+    on_time = [(t0 + timedelta(hours=h, minutes=30),) * 2 for h in range(12)]
+    _write_log(tmp_path, [*on_time, (t0 + timedelta(hours=11, minutes=40), t0 + timedelta(hours=5, minutes=40))])
+    report = stream_jobs.stream_finalized_windows(spark, str(tmp_path)).groupBy("table_name").agg(
+        F.sum("input_rows").alias("n"), F.sum("late_rows").alias("late"))
+    assert {r.table_name: (r.n, r.late) for r in report.collect()} == {s.name: (13, 1) for s in rollups.SERVICE_ROLLUPS}
+
+
 def test_late_readings_are_reported_per_rollup(spark, tmp_path):
     t0 = datetime(2024, 1, 1)
     # Made-up messages: (days until arrival, reading time). The third comes 8 days late, the fourth

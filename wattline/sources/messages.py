@@ -103,8 +103,8 @@ def _typed_columns() -> list[Column]:
     return cols
 
 
-def parse_readings(messages: DataFrame) -> DataFrame:
-    """One reading row per message, filtering nothing.
+def parse_readings(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One reading row per message, filtering nothing, after the message's own columns named in ``keep``.
 
     A field is NULL when the value is NULL, empty or not a JSON object, or
     when the field is absent, JSON null or of the wrong JSON type (a quoted
@@ -112,8 +112,8 @@ def parse_readings(messages: DataFrame) -> DataFrame:
     their values. Status is not range-checked here: apply
     :func:`validate_messages` to reject bad messages.
     """
-    typed = _payload(messages).select(*_typed_columns())
-    return typed.select("meter_id", "building_id", "event_ts", "power_kw", "voltage_v", "status")
+    typed = _payload(messages).select(*keep, *_typed_columns())
+    return typed.select(*keep, "meter_id", "building_id", "event_ts", "power_kw", "voltage_v", "status")
 
 
 def _reason() -> Column:
