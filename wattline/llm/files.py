@@ -7,6 +7,7 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -32,3 +33,9 @@ def read(path: str) -> pa.NativeFile:
     """An existing file, open for reading at any place."""
     system, place = locate(path)
     return system.open_input_file(place)
+
+
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows``, written to a new ``folder`` and read from there: what builds on them never works them out again."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

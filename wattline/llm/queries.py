@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
+from wattline.llm import bpe, filter_audit, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
 from wattline.llm.encoding import tokenizer_file
 from wattline.session import run_folder
 
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all documents without the 100-byte strings seen earlier."""
     rows = suffix_dedup.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return rows.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What every order of five document filters would keep and lose, per language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
