@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, filter_audit, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
+from wattline.llm import bpe, collocations, filter_audit, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
 from wattline.llm.encoding import tokenizer_file
 from wattline.session import run_folder
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What every order of five document filters would keep and lose, per language."""
     return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
