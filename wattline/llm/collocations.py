@@ -34,7 +34,7 @@ BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Texts without a language count as this one.
 NO_LANGUAGE = "und"
 
-#: Bits that sift pairs of words: 16 MB. Pairs that share a bit are counted together, so more pass, never fewer.
+#: Bits that sift runs of words: 16 MB. Runs that share a bit are counted together, so more pass, never fewer.
 SIFT_BITS = 27
 
 #: Text handled at once, in bytes.
@@ -51,36 +51,45 @@ def _follows(words: Words) -> np.ndarray:
     return found
 
 
-def _bits(words: Words) -> np.ndarray:
-    """The bit of each word and the next one."""
-    return (mixed(words.hash, np.roll(words.hash, -1)) >> np.uint64(64 - SIFT_BITS)).astype(np.int64)
+def _runs(words: Words, marks: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The runs of two words, then of three, that start at each word: their bits, and whether ``marks`` let them pass.
+
+    Without marks for a length, every such run passes that holds no shorter one that doesn't, and no longer ones are made.
+    """
+    found, hashes, whole = [], words.hash, _follows(words)
+    for more in range(1, min(len(marks), 1) + 2):
+        hashes = mixed(hashes, np.roll(words.hash, -more))
+        bits = (hashes >> np.uint64(64 - SIFT_BITS)).astype(np.int64)
+        if len(marks) >= more:
+            whole = whole & ((marks[more - 1][bits >> 6] >> (bits & 63)) & 1 == 1)
+        found.append((bits, whole))
+        whole = whole & np.roll(whole, -1)
+    return found
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in text_slices(batch["text"], SLICE_BYTES):
-            words = split_words(batch["text"][start:end], BREAKS + SPACES, lower=True)
-            bits, counts = np.unique(_bits(words)[_follows(words)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int32()), pa.array(counts, pa.int64())], ["bit", "n"])
+def _frequent_runs(texts: DataFrame, least: int, shorter: list[Broadcast]) -> Broadcast:
+    """A bitmap of all runs, one word longer than those in ``shorter``, that occur ``least`` times, and of some others."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in text_slices(batch["text"], SLICE_BYTES):
+                words = split_words(batch["text"][start:end], BREAKS + SPACES, lower=True)
+                bits, there = _runs(words, [m.value for m in shorter])[-1]
+                bits, counts = np.unique(bits[there], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int32()), pa.array(counts, pa.int64())], ["bit", "n"])
 
-def _frequent_pairs(texts: DataFrame, least: int) -> Broadcast:
-    """A bitmap of all pairs that occur ``least`` times, and some others."""
-    often = texts.mapInArrow(_pairs, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    often = texts.mapInArrow(read, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     rows = often.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("bits")).toArrow()
     marks = np.zeros(1 << (SIFT_BITS - 6), np.int64)
     marks[rows["place"].to_numpy()] = rows["bits"].to_numpy()
     return texts.sparkSession.sparkContext.broadcast(marks)
 
 
-def _edges(texts: pa.Array, langs: pa.Array, marks: np.ndarray) -> pa.RecordBatch:
-    """The different edges of some texts with their weights; a rare pair ends an edge as a piece does."""
+def _edges(texts: pa.Array, langs: pa.Array, marks: list[np.ndarray]) -> pa.RecordBatch:
+    """The different edges of some texts with their weights; a rare run ends an edge as a piece does."""
     words = split_words(texts, BREAKS + SPACES, lower=True)
     _, first, name = np.unique(words.hash, return_index=True, return_inverse=True)
-    bits = _bits(words)
-    pair = _follows(words) & ((marks[bits >> 6] >> (bits & 63)) & 1 == 1)
-    second = np.where(pair, np.roll(name, -1), -1)
-    third = np.where(pair & np.roll(pair, -1), np.roll(name, -2), -1)
+    second, third = (np.where(there, np.roll(name, -more), -1) for more, (_, there) in enumerate(_runs(words, marks), 1))
     lang = langs.dictionary_encode()
     key = lang.indices.to_numpy().astype(np.int64)[words.text]
     for more in (name, second, third):
@@ -93,16 +102,17 @@ def _edges(texts: pa.Array, langs: pa.Array, marks: np.ndarray) -> pa.RecordBatc
 def phrase_graph(texts: DataFrame, least: int, folder: str) -> DataFrame:
     """The edges (lang, words a, b and c, weight n) of ``texts`` (text, lang).
 
-    c is null where a piece ends after b, or where the pair b, c occurs fewer
-    than ``least`` times; b likewise. No flow is lost.
+    c is null where a piece ends after b, or where this run occurs fewer than
+    ``least`` times; b likewise. No flow is lost.
     """
-    marks = _frequent_pairs(texts, least)
+    marks = [_frequent_runs(texts, least, [])]
+    marks.append(_frequent_runs(texts, least, marks[:1]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch["text"], SLICE_BYTES):
                 if pc.any(pc.greater(pc.binary_length(batch["text"][start:end]), 0)).as_py():
-                    yield _edges(batch["text"][start:end], batch["lang"][start:end], marks.value)
+                    yield _edges(batch["text"][start:end], batch["lang"][start:end], [m.value for m in marks])
 
     found = texts.mapInArrow(read, "lang string, a string, b string, c string, n long")
     return stored(found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")), folder)
