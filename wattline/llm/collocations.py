@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.encoding import text_slices
 from wattline.llm.files import stored
+from wattline.llm.sieve import bitmap, bits_of, passes
 from wattline.llm.words import Words, mixed, split_words
 from wattline.session import run_folder
 
@@ -34,9 +35,6 @@ BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
 #: Texts without a language count as this one.
 NO_LANGUAGE = "und"
 
-#: Bits that sift runs of words: 16 MB. Runs that share a bit are counted together, so more pass, never fewer.
-SIFT_BITS = 27
-
 #: Text handled at once, in bytes.
 SLICE_BYTES = 4 << 20
 
@@ -59,9 +57,9 @@ def _runs(words: Words, marks: list[np.ndarray]) -> list[tuple[np.ndarray, np.nd
     found, hashes, whole = [], words.hash, _follows(words)
     for more in range(1, min(len(marks), 1) + 2):
         hashes = mixed(hashes, np.roll(words.hash, -more))
-        bits = (hashes >> np.uint64(64 - SIFT_BITS)).astype(np.int64)
+        bits = bits_of(hashes)
         if len(marks) >= more:
-            whole = whole & ((marks[more - 1][bits >> 6] >> (bits & 63)) & 1 == 1)
+            whole = whole & passes(marks[more - 1], bits)
         found.append((bits, whole))
         whole = whole & np.roll(whole, -1)
     return found
@@ -78,11 +76,7 @@ def _frequent_runs(texts: DataFrame, least: int, shorter: list[Broadcast]) -> Br
                 bits, counts = np.unique(bits[there], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int32()), pa.array(counts, pa.int64())], ["bit", "n"])
 
-    often = texts.mapInArrow(read, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    rows = often.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, bit & 63)")).alias("bits")).toArrow()
-    marks = np.zeros(1 << (SIFT_BITS - 6), np.int64)
-    marks[rows["place"].to_numpy()] = rows["bits"].to_numpy()
-    return texts.sparkSession.sparkContext.broadcast(marks)
+    return bitmap(texts.mapInArrow(read, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
 
 def _edges(texts: pa.Array, langs: pa.Array, marks: list[np.ndarray]) -> pa.RecordBatch:
@@ -115,7 +109,10 @@ def phrase_graph(texts: DataFrame, least: int, folder: str) -> DataFrame:
                     yield _edges(batch["text"][start:end], batch["lang"][start:end], [m.value for m in marks])
 
     found = texts.mapInArrow(read, "lang string, a string, b string, c string, n long")
-    return stored(found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")), folder)
+    edges = stored(found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n")), folder)
+    for m in marks:
+        m.destroy()
+    return edges
 
 
 def _score(a: Column, l: Column, r: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, collocations, filter_audit, neighbours, packing, quality, simhash, suffix_dedup, token_files, toxicity, warc
+from wattline.llm import bpe, collocations, filter_audit, neighbours, packing, passages, quality, simhash, suffix_dedup, token_files, toxicity, warc
 from wattline.llm.encoding import tokenizer_file
 from wattline.session import run_folder
 
@@ -84,3 +84,9 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 phrases whose words belong together most."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without any run of 35 words that occurs twice."""
+    rows = passages.without_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return rows.select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
