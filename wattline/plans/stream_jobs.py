@@ -10,22 +10,17 @@ trigger over a Kafka source.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import rollups
+from wattline.operators import lateness, rollups
 from wattline.operators.rollups import RollupSpec
 from wattline.plans.model_jobs import ensure_spike_model
 from wattline.schema import READING_SCHEMA
 from wattline.session import run_folder
 from wattline.sources import messages, tables
 from wattline.streaming import scoring, services
-from wattline.streaming.runner import AVAILABLE_NOW, apply_trigger, await_all, read_batch_keyed
-
-LATE_REPORT = "table_name string, batch_id long, watermark string, input_rows long, late_rows long"
+from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed
 
 
 def _stream_rollup(spark: SparkSession, tables_dir: str, spec: RollupSpec) -> DataFrame:
@@ -134,66 +129,33 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
     return scoring.scored_results(spark, folder)
 
 
-def _land_in_order(spark: SparkSession, arrived: DataFrame, path: str) -> int:
-    """Writes a file per ``slice`` of ``arrived``, dated so that streams read them in this order; returns their number."""
-    arrived.repartition("slice").write.partitionBy("slice").parquet(path)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/slice=*/*.parquet")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = sorted((f.getPath() for f in fs.globStatus(pattern)), key=lambda p: int(p.getParent().getName().split("=")[1]))
-    for place, file in enumerate(files, 1):
-        fs.setTimes(file, place * 1000, -1)
-        if fs.getFileStatus(file).getModificationTime() != place * 1000:
-            raise ValueError("spark.checkpoint.dir must be on a file system that keeps the times set for files")
-    return len(files)
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold within the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-def stream_finalized_windows(spark: SparkSession, tables_dir: str, slice_seconds: int = 3600) -> DataFrame:
-    """What each service rollup drops as late while the message log arrives.
-
-    The log arrives in slices of ``slice_seconds`` of broker time, each a
-    micro-batch of every rollup's stream. What a slice brings for windows
-    closed by the ones before is dropped; a reading that is late within its
-    own slice is not.
-
-    Returns a row per rollup and micro-batch, as its stream reports them:
-    table_name, batch_id, watermark, input_rows and late_rows. Late readings
-    of one task and window count as one row, since they are combined before
-    the watermark is applied.
+def _late_drops(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What each service rollup drops of the message log, and how many; both are stored, so messages are parsed once."""
+    folder = run_folder(spark, "late_drops")
+    log = messages.parse_readings(tables.read_messages(spark, tables_dir), keep=("topic", "partition", "offset", "timestamp"))
+    log.select("topic", "partition", "offset", "timestamp", "event_ts").write.parquet(f"{folder}/arrived")
+    lateness.late_drops(spark.read.parquet(f"{folder}/arrived")).write.parquet(f"{folder}/drops")
+    drops = spark.read.parquet(f"{folder}/drops")
+    lateness.drop_counts(drops).write.parquet(f"{folder}/drop_counts")
+    return drops, spark.read.parquet(f"{folder}/drop_counts")
+
+
+def stream_late_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading of the message log that a service rollup drops as late, were the log to arrive hour by hour.
+
+    ``rollup_drops`` is the number of the rollup's drops. Rollups without any
+    have no row here, but a zero in the table of counts written beside it.
+    """
+    drops, counts = _late_drops(spark, tables_dir)
+    return drops.join(F.broadcast(counts), "rollup").select(*drops.columns, "rollup_drops")
+
+
+def stream_finalized_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late data by rollup: its delay, how many readings it drops, and which.
+
+    One row per rollup and dropped reading; a rollup that drops none has one
+    row with a count of zero and no reading.
     """
-    folder = run_folder(spark, "stream_finalized_windows")
-    log = tables.read_messages(spark, tables_dir)
-    place = F.floor(F.unix_seconds("timestamp") / slice_seconds)
-    first = log.agg(F.min(place)).first()[0] or 0
-    sliced = log.withColumn("slice", F.coalesce(place, F.lit(first)))
-    slices = _land_in_order(spark, messages.parse_readings(sliced, keep=("slice",)), f"{folder}/arrived")
-    if not slices:
-        return spark.createDataFrame([], LATE_REPORT).withColumn("watermark", F.to_timestamp("watermark"))
-    source = (spark.readStream.schema(READING_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("recursiveFileLookup", True).parquet(f"{folder}/arrived"))
-    # Every batch's report is kept, a few without input included. With one stateful step to a stream, each batch
-    # can be held against the watermark of all before it; by default Spark leaves out the last of them.
-    with _settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": str(2 * slices + 100),
-                           "spark.sql.streaming.statefulOperator.allowMultiple": "false"}):
-        running = {}
-        for spec in rollups.SERVICE_ROLLUPS:
-            writer = rollups.rollup(source, spec).writeStream.format("noop").outputMode("append")
-            running[spec.name] = apply_trigger(
-                writer.option("checkpointLocation", f"{folder}/_checkpoints/{spec.name}"), AVAILABLE_NOW).start()
-        await_all(running.values())
-        reports = [(name, p.batchId, p.eventTime.get("watermark"), p.numInputRows,
-                    sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
-                   for name, query in running.items() for p in query.recentProgress]
-    return spark.createDataFrame(reports, LATE_REPORT).withColumn("watermark", F.to_timestamp("watermark"))
+    drops, counts = _late_drops(spark, tables_dir)
+    return drops.join(F.broadcast(counts), "rollup", "right").select(
+        "rollup", "delay", "rollup_drops", *[c for c in drops.columns if c != "rollup"])
