@@ -20,6 +20,7 @@ from wattline.schema import READING_SCHEMA
 from wattline.session import run_folder
 from wattline.sources import messages, tables
 from wattline.streaming import scoring, services
+from wattline.streaming.repair import RepairedRollups
 from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed
 
 
@@ -129,6 +130,24 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
     return scoring.scored_results(spark, folder)
 
 
+def rollup_late_repair(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Streams the message log into the seven rollup tables in ``parts``, and repairs the tables after each.
+
+    The log arrives in order of broker time, each part covering an equal share
+    of it. Returns the repaired 5-minute feature windows.
+    """
+    folder = run_folder(spark, "rollup_late_repair")
+    service, log = RepairedRollups(spark, f"{folder}/tables"), tables.read_messages(spark, tables_dir)
+    first, last = log.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    bounds = [(first or 0) + ((last or 0) - (first or 0)) * i // parts for i in range(1, parts)]
+    part = sum((F.when(F.unix_micros("timestamp") > b, 1).otherwise(0) for b in bounds), F.lit(0))
+    for i in range(parts):
+        log.filter(part == i).write.mode("append").parquet(f"{folder}/arrived")
+        service.run(spark.readStream.schema(log.schema).parquet(f"{folder}/arrived"), AVAILABLE_NOW)
+        service.repair()
+    return service.table(rollups.METER_FEATURE_WINDOWS.name)
+
+
 def _late_drops(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """What each service rollup drops of the message log, and how many; both are stored, so messages are parsed once."""
     folder = run_folder(spark, "late_drops")

@@ -15,7 +15,9 @@ from wattline.sources import sinks, tables
 def partitioned_table_layout(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Lands raw readings as a day-partitioned table and reads it back."""
     path = out_path or f"{run_folder(spark, 'partitioned_table_layout')}/raw_data"
-    sinks.land_raw_readings(tables.read_readings(spark, tables_dir), path)
+    # A row's place in its file doesn't depend on the task that reads it.
+    place = F.col("_metadata.row_index").alias("place")
+    sinks.land_raw_readings(tables.widen_readings(tables.read_table(spark, tables_dir, "readings"), place), path, "place")
     return sinks.read_raw_readings(spark, path)
 
 

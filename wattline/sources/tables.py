@@ -23,8 +23,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def widen_readings(df: DataFrame) -> DataFrame:
-    """The six reading columns with power and voltage as doubles."""
+def widen_readings(df: DataFrame, *more: Column) -> DataFrame:
+    """The six reading columns with power and voltage as doubles, and ``more`` columns."""
     return df.select(
         F.col("meter_id").cast("int").alias("meter_id"),
         F.col("building_id").cast("int").alias("building_id"),
@@ -32,6 +32,7 @@ def widen_readings(df: DataFrame) -> DataFrame:
         F.col("power_kw").cast("double").alias("power_kw"),
         F.col("voltage_v").cast("double").alias("voltage_v"),
         F.col("status").cast("int").alias("status"),
+        *more,
     )
 
 
