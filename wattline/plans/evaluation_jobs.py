@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import evaluation
+from wattline.operators import evaluation, outcomes
 from wattline.sources import tables
 
 
@@ -38,3 +38,8 @@ def roc_curve_binned(spark: SparkSession, tables_dir: str, max_points: int = 100
 
 def model_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.model_evaluation_report(_scored(spark, tables_dir))
+
+
+def prediction_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored predictions held against what each meter's next stored window was like, per day."""
+    return outcomes.prediction_outcomes(_scored(spark, tables_dir), tables.read_table(spark, tables_dir, "feature_windows"))

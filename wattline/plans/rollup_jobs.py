@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import ranking, rollups
+from wattline.operators import energy, ranking, rollups
 from wattline.sources.tables import read_readings
 
 
@@ -90,3 +90,11 @@ def fleet_peak_hour(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFra
 
 def fleet_quietest_hour(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
     return ranking.fleet_quietest_hour(fleet_hourly_power_extremes(spark, tables_dir), k)
+
+
+def building_hourly_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.building_hourly_energy(read_readings(spark, tables_dir))
+
+
+def building_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.building_peak_load(read_readings(spark, tables_dir))

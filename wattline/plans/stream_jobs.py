@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import lateness, rollups
+from wattline.operators import episodes, lateness, rollups
 from wattline.operators.rollups import RollupSpec
 from wattline.plans.model_jobs import ensure_spike_model
 from wattline.schema import READING_SCHEMA
@@ -21,7 +21,7 @@ from wattline.session import run_folder
 from wattline.sources import messages, tables
 from wattline.streaming import scoring, services
 from wattline.streaming.repair import RepairedRollups
-from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed
+from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed, start_file_sink
 
 
 def _stream_rollup(spark: SparkSession, tables_dir: str, spec: RollupSpec) -> DataFrame:
@@ -130,6 +130,14 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
     return scoring.scored_results(spark, folder)
 
 
+def stream_anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alarm log of the readings stream: each episode of an anomaly, appended once it is over."""
+    folder = run_folder(spark, "stream_anomaly_episodes")
+    found = episodes.anomaly_episodes(tables.stream_readings(spark, tables_dir))
+    await_all([start_file_sink(found, f"{folder}/episodes", f"{folder}/_checkpoints/episodes", AVAILABLE_NOW)])
+    return spark.read.schema(found.schema).parquet(f"{folder}/episodes")
+
+
 def rollup_late_repair(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Streams the message log into the seven rollup tables in ``parts``, and repairs the tables after each.
 
