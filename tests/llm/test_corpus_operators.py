@@ -30,7 +30,9 @@ def rows():
     shared = _text(99, 60)
     texts = [_text(i, 20 + 9 * i) for i in range(12)]
     texts += [texts[3], texts[4] + " more", "left " + shared + " one", "right " + shared + " two", shared, "ha " * 300, "", None, "  \n\t ",
-              "Crème brûlée 東京 😀 <|endoftext|> it's\x1c" * 9, _text(7, 9000)]
+              "Crème brûlée 東京 😀 <|endoftext|> it's\x1c" * 9, _text(7, 9000),
+              # Letters that turn into a letter and a mark, before punctuation.
+              "İ. aİ, क़. ख़! ড়, ড়; אּ."]
     found = [(i, t, "en", "x") for i, t in enumerate(texts)]
     return [*found, found[2], (None, texts[5], None, None), (3, "another text under a used id", "en", "x")]
 
@@ -66,6 +68,16 @@ def test_automaton_encodes_as_the_library(docs, rows, name):
     assert all(r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False) for r in found)
 
 
+def test_short_sequences_cut_long_sentences(docs):
+    pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0, capacity=100)
+    assert pieces.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 100
+
+
+def test_nothing_is_toxic_where_nothing_is_labelled(spark, docs, rows):
+    chain = toxicity.fit_chain(docs, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
+    assert toxicity.keep_civil(docs, chain).count() == len(rows)
+
+
 def test_sequences_are_gapless_and_hold_every_token_once(docs, rows):
     pieces = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 0, capacity=256).toPandas()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):

@@ -11,6 +11,7 @@ as byte-level models and models that drop white space do.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,7 +28,11 @@ ENCODED_PIECES = 4096
 #: Text handled at once, in bytes.
 SLICE_BYTES = 2 << 20
 
-_BREAKS = (r"(\p{L})([.,;:!?])", r"([^\s\x0b\x1c-\x1f\x{85}\p{Z}])([ \n])")
+#: Letters that become a letter and a mark when a tokenizer composes text and turns it into lower case. The mark
+#: would join punctuation after it.
+_PARTED = "".join(c for c in map(chr, range(1 << 16)) if c.isalpha() and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
+
+_BREAKS = (rf"([^\P{{L}}{_PARTED}])([.,;:!?])", r"([^\s\x0b\x1c-\x1f\x{85}\p{Z}])([ \n])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

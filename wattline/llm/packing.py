@@ -30,7 +30,7 @@ WINDOW_COST, SENTENCE_CUT, INNER_CUT = 50, 2, 24
 #: Tokens packed at once; the stream is cut between documents beyond so many.
 STREAM_TOKENS = 1 << 20
 
-#: A sentence without an end gets places for a cut at this distance.
+#: A sentence without an end gets places for a cut at this distance, or that of a sequence if it is shorter.
 INNER_STEP = 128
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -72,13 +72,13 @@ def choose_cuts(places: np.ndarray, costs: np.ndarray, capacity: int) -> np.ndar
     return places[cuts[::-1]]
 
 
-def cut_places(counts: np.ndarray, ids: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_places(counts: np.ndarray, ids: np.ndarray, ends_sentence: np.ndarray, step: int = INNER_STEP) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream of documents may be cut, and what each cut costs."""
     documents = np.concatenate([[0], np.cumsum(counts)])
     places = np.union1d(documents, np.flatnonzero(ends_sentence[ids]) + 1)
     gaps = np.diff(places)
-    wide = np.flatnonzero(gaps > INNER_STEP)
-    inner = [np.arange(places[i] + INNER_STEP, places[i + 1], INNER_STEP) for i in wide]
+    wide = np.flatnonzero(gaps > step)
+    inner = [np.arange(places[i] + step, places[i + 1], step) for i in wide]
     every = np.union1d(places, np.concatenate([*inner, places[:0]]))
     costs = np.full(len(every), INNER_CUT)
     costs[np.searchsorted(every, places)] = SENTENCE_CUT
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, capacity:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, ends: np.ndarray, first: int) -> tuple[pa.RecordBatch, int]:
-        cuts = choose_cuts(*cut_places(counts, ids, ends), capacity)
+        cuts = choose_cuts(*cut_places(counts, ids, ends, min(INNER_STEP, capacity)), capacity)
         documents = np.concatenate([[0], np.cumsum(counts)])
         bounds = np.union1d(cuts, documents)
         starts, lengths = bounds[:-1], np.diff(bounds)

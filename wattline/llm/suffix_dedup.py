@@ -288,7 +288,9 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     texts = _keyed(docs, "text")
     often = _named(texts).groupBy("name").count().filter("count > 1").select("name")
     often = _stored(often, f"{folder}/names")
-    shared = _stored(_named(texts, _marks(often)).join(often, "name", "left_semi"), f"{folder}/pieces")
+    names = _marks(often)
+    shared = _stored(_named(texts, names).join(often, "name", "left_semi"), f"{folder}/pieces")
+    names.destroy()
     place = F.struct("doc", "hash", "start")
     firsts = shared.groupBy("name", "whole").agg(F.min(place).alias("first"), F.min("count").alias("count"))
     firsts = _stored(firsts, f"{folder}/firsts")
@@ -301,11 +303,13 @@ def repeated_stretches(docs: DataFrame, name_pieces: int = NAME_PIECES) -> DataF
     open_ = open_.withColumn("shard", F.pmod(F.xxhash64("doc", "hash", "start"), F.col("shards")))
     wanted = open_.groupBy("doc", "hash").agg(F.collect_list(F.struct("name", "shards", "shard", "start", "count")).alias("pieces"))
     encoded = F.encode("text", "utf-8")
-    cut = _sifted(texts, _marks(open_.select("hash"))).join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
+    holders = _marks(open_.select("hash"))
+    cut = _sifted(texts, holders).join(wanted, ["doc", "hash"]).select("doc", "hash", encoded.alias("data"), F.explode("pieces").alias("p")).select(
         "doc", "hash", "p.*", F.substring("data", F.col("p.start").cast("int") + 1, F.col("p.count").cast("int") + WINDOW - 1).alias("bytes"))
     ready = cut.repartition("name", "shard").sortWithinPartitions("name", "shard")
     found = ready.mapInArrow(_shards, "doc long, hash long, start long, end long, window binary")
     found = _stored(found, f"{folder}/repeats")
+    holders.destroy()
 
     windows = found.filter("window is not null")
     groups = -(-windows.count() // MERGED_WINDOWS) or 1

@@ -37,6 +37,9 @@ TRAINING_ROWS = 6_000
 
 FOLDS = 3
 
+#: The log-odds of every text where no text is labelled: nothing is toxic.
+NOTHING_LEARNT = -30.0
+
 #: A text is toxic at this probability of the last category or more.
 TOXIC_FROM = 0.35
 
@@ -85,7 +88,7 @@ def fit_linear(ids: np.ndarray, counts: np.ndarray, more: np.ndarray, labels: np
     weights = np.zeros(width + more.shape[1] + 1)
     # From the share of positive texts on, so that a text without known words keeps about this probability.
     share = (labels.sum() + 1) / (len(labels) + 2)
-    weights[-1] = np.log(share / (1 - share))
+    weights[-1] = np.log(share / (1 - share)) if len(labels) else NOTHING_LEARNT
     seen = np.full(len(weights), 1e-8)
     for _ in range(steps):
         scores = np.bincount(rows, weights[ids], len(counts)) + more @ weights[width:-1] + weights[-1]
@@ -140,7 +143,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Toxi
     Rows with a null id or label are left out; a repeated id has a category
     if any of its rows does. At most ``TRAINING_ROWS`` ids are used, so their
     labels can be sent to every task and their features to the caller.
-    Without labelled texts every probability is one half.
+    Without labelled texts every probability is about zero.
     """
     known = (
         labels.dropna(subset=["doc_id", *categories]).groupBy("doc_id")
