@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.schema import READING_SCHEMA
 from wattline.sources import messages
 
 GOOD = '"meter_id":1,"building_id":2,"power_kw":1.5,"voltage_v":230.0'
@@ -27,7 +28,11 @@ CASES = [
     (_payload('"2025-04-01T12:00:00+02"').encode(), None),
     (_payload('"2025-13-01T12:00:00Z"').encode(), "bad_timestamp"),
     (_payload(status="3000000000").encode(), "status_out_of_range"),
+    (_payload(status="12345678901234567890").encode(), "status_out_of_range"),
     (_payload().encode() + b" tail", "not_json"),
+    (_payload().encode() + b"] x", "not_json"),
+    (_payload().encode() + b"],[1", "not_json"),
+    (_payload().encode() + b"] x}", "not_json"),
     ((_payload() + _payload()).encode(), "not_json"),
     ((_payload() + "," + _payload()).encode(), "not_json"),
     (_payload().replace('"', "'").encode(), "not_json"),
@@ -51,6 +56,11 @@ def test_each_odd_message_has_its_reason(spark):
     assert at[4] == at[5] == at[6] == at[0]
 
 
+def test_infinite_measures_come_back(spark):
+    readings = spark.createDataFrame([(1, 2, dt.datetime(2025, 4, 1), float("inf"), float("-inf"), 3)], READING_SCHEMA)
+    assert messages.parse_readings(messages.encode_messages(readings)).collect() == readings.collect()
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_instants_are_written_in_utc_across_the_clock_change(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")

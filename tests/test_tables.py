@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, spark_rows
 from wattline.operators import rollups
 from wattline.plans import dashboard, table_jobs
+from wattline.schema import READING_SCHEMA
 from wattline.sources import sinks, tables
 
 
@@ -74,3 +75,8 @@ def test_write_partitioned_replaces_only_written_periods(spark, tmp_path):
     sinks.write_partitioned(update, path, "window_start", ("meter_id",), "month", "period")
     values = sorted(r.v for r in spark.read.parquet(path).collect())
     assert values == [1.0, 3.0]
+
+
+def test_panels_of_no_readings_are_empty(spark, tmp_path):
+    spark.createDataFrame([], READING_SCHEMA).write.parquet(str(tmp_path / "readings.parquet"))
+    assert dashboard.dashboard_panel_series(spark, str(tmp_path)).count() == 0

@@ -55,8 +55,9 @@ def dashboard_panel_series(spark: SparkSession, tables_dir: str, meter_id: int |
             F.max(F.unix_micros("event_ts")).alias("t1")).first()
         meter_id = first["m"] if meter_id is None else meter_id
         hour = 3_600_000_000
-        start = F.timestamp_micros(F.lit(first["t0"] // hour * hour)) if start is None else start
-        end = F.timestamp_micros(F.lit(first["t1"] + 1)) if end is None else end
+        # Without readings there is no range, and no panel has rows.
+        start = F.timestamp_micros(F.lit((first["t0"] or 0) // hour * hour)) if start is None else start
+        end = F.timestamp_micros(F.lit((first["t1"] or 0) + 1)) if end is None else end
     if building_id is None:
         building_id = readings.filter(F.col("meter_id") == meter_id).agg(F.min("building_id")).first()[0]
     as_ts = (lambda v: v if isinstance(v, Column) else F.lit(v).cast("timestamp"))

@@ -38,9 +38,10 @@ REASONS = ("empty_value", "not_json", "missing_field", "bad_type", "bad_timestam
 
 
 # Each payload field is read as VARIANT, which keeps its JSON type. The payload
-# is read as the single element of an array: text after the object, or a second
-# object, then shows in the array's size or breaks it.
-PAYLOAD_VARIANT_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS) + ">>"
+# is read as the first of two elements of an array; the second holds a hash of
+# the text. Text after the object, a second object, or a bracket that ends the
+# array early keep the hash from its place.
+PAYLOAD_VARIANT_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in PAYLOAD_FIELDS) + ", text_hash: bigint>>"
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -61,8 +62,9 @@ def _payload(df: DataFrame) -> DataFrame:
     """Adds the parsed payload ``_j``, ``_obj`` and each field's JSON type ``_t_<field>``."""
     text = F.col("value").cast("string")
     is_text = F.is_valid_utf8(text) & text.rlike(r"^[ \t\r\n]*\{")
-    parsed = F.from_json(F.when(is_text, F.concat(F.lit("["), text, F.lit("]"))), PAYLOAD_VARIANT_SCHEMA, STRICT_JSON)
-    guarded = F.filter(F.array(parsed), lambda a: F.size(a) == 1)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"text_hash":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    parsed = F.from_json(F.when(is_text, sealed), PAYLOAD_VARIANT_SCHEMA, STRICT_JSON)
+    guarded = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))["text_hash"] == F.xxhash64(text)))
     # Produced by a one-row generator rather than a projection: the optimizer
     # would otherwise inline the parse into every later filter on a parsed
     # column and push it below, parsing each message twice.
@@ -123,12 +125,13 @@ def _reason() -> Column:
         any_missing = any_missing | m
     bad_type = F.lit(False)
     for n in INT_FIELDS:
-        bad_type = bad_type | ~_is_integer(F.col(f"_t_{n}"))
+        # A longer integer than fits a BIGINT has no fraction digits; for a status it is out of range.
+        bad_type = bad_type | ~(_is_integer(F.col(f"_t_{n}")) | F.col(f"_t_{n}").rlike(r"^DECIMAL\(\d+,0\)$"))
     for n in NUMBER_FIELDS:
         bad_type = bad_type | ~_is_number(F.col(f"_t_{n}"))
     t_ts = F.col("_t_timestamp")
     bad_type = bad_type | ~((t_ts == "STRING") | _is_number(t_ts))
-    status = F.try_variant_get(F.col("_j.status"), "$", "long")
+    status = F.try_variant_get(F.col("_j.status"), "$", "decimal(38,0)")
     unconvertible = F.lit(False)
     for n in ("meter_id", "building_id", *NUMBER_FIELDS):
         unconvertible = unconvertible | F.col(n).isNull()
@@ -181,7 +184,8 @@ def encode_messages(readings: DataFrame) -> DataFrame:
 
     Rows with a NULL column or a NaN measure produce no message. Measures are
     written as doubles, so parsing the payload gives back the stored values
-    widened to double; the timestamp is ISO-8601 in UTC.
+    widened to double; the timestamp is ISO-8601 in UTC. JSON has no infinity:
+    it is written as a number too large for a double, which is read as infinite.
     """
     complete = readings.filter(
         F.col("meter_id").isNotNull() & F.col("building_id").isNotNull() & F.col("event_ts").isNotNull()
@@ -197,7 +201,7 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     ))
     return complete.select(
         F.concat(F.lit("building_"), F.col("building_id").cast("string")).cast("binary").alias("key"),
-        payload.cast("binary").alias("value"),
+        F.regexp_replace(payload, '"(?<sign>-?)Infinity"', "${sign}9e999").cast("binary").alias("value"),
     )
 
 
