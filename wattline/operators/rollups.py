@@ -274,7 +274,7 @@ def meter_anomaly_totals(readings: DataFrame) -> DataFrame:
     ])
 
 
-def meter_sliding_daily_power(readings: DataFrame) -> DataFrame:
+def meter_sliding_daily_power(readings: DataFrame, delay: str = "25 hours") -> DataFrame:
     """Per meter, power over 24-hour windows that slide by one hour.
 
     Each reading lies in 24 windows. Instead of copying every reading 24
@@ -282,22 +282,20 @@ def meter_sliding_daily_power(readings: DataFrame) -> DataFrame:
     (sum, count, max, min), and those partials are copied into the 24
     windows that contain the hour and merged. Partial windows at the edges
     of the data are kept.
+
+    A stream keeps one partial row per open hour and window. It emits a
+    window once, when the latest reading is ``delay`` past its end.
     """
+    if readings.isStreaming:
+        readings = readings.withWatermark("event_ts", delay)
     p = F.col("power_kw")
-    hourly = readings.groupBy("meter_id", F.window("event_ts", "1 hour").alias("w")).agg(
+    hourly = readings.groupBy("meter_id", F.window("event_ts", "1 hour").alias("hour")).agg(
         F.sum(p).alias("s"), F.count(p).alias("n"), F.max(p).alias("mx"), F.min(p).alias("mn"))
-    hour_start = F.col("w.start")
-    copies = hourly.select(
-        "meter_id", "s", "n", "mx", "mn",
-        F.explode(F.sequence(hour_start - F.expr("INTERVAL 23 HOURS"), hour_start,
-                             F.expr("INTERVAL 1 HOUR"))).alias("window_start"),
-    )
-    daily = copies.groupBy("meter_id", "window_start").agg(
+    daily = hourly.groupBy("meter_id", F.window("hour", "24 hours", "1 hour").alias("w")).agg(
         F.sum("s").alias("total_power"), F.sum("n").alias("n"),
         F.max("mx").alias("max_power"), F.min("mn").alias("min_power"))
     return daily.select(
-        "meter_id", "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 24 HOURS")).alias("window_end"),
+        "meter_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         F.when(F.col("n") > 0, F.col("total_power") / F.col("n")).alias("avg_power"),
         "max_power", "min_power", "total_power",
     )

@@ -59,6 +59,14 @@ def stream_building_anomaly_presence(spark: SparkSession, tables_dir: str) -> Da
     return _stream_rollup(spark, tables_dir, rollups.BUILDING_HOURLY_ANOMALY_PRESENCE)
 
 
+def stream_meter_sliding_daily_power(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power over 24-hour windows, each appended once, 25 hours after its end."""
+    folder = run_folder(spark, "stream_meter_sliding_daily_power")
+    windows = rollups.meter_sliding_daily_power(tables.stream_readings(spark, tables_dir))
+    await_all([start_file_sink(windows, f"{folder}/windows", f"{folder}/_checkpoints/windows", AVAILABLE_NOW)])
+    return spark.read.schema(windows.schema).parquet(f"{folder}/windows")
+
+
 def stream_checkpoint_resume(spark: SparkSession, tables_dir: str, restarts: int = 2) -> DataFrame:
     """Hourly power per meter, stopped and restarted from its checkpoint.
 
