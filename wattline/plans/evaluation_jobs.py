@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators import evaluation, outcomes
+from wattline.operators import drift, evaluation, outcomes
 from wattline.sources import tables
 
 
@@ -43,3 +43,8 @@ def model_evaluation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prediction_outcome_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored predictions held against what each meter's next stored window was like, per day."""
     return outcomes.prediction_outcomes(_scored(spark, tables_dir), tables.read_table(spark, tables_dir, "feature_windows"))
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's model inputs and spikes are from those of the 90 days before, which its model knows."""
+    return drift.feature_drift(tables.read_feature_windows(spark, tables_dir))
