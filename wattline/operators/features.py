@@ -9,6 +9,8 @@ the fleet grows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,7 +174,7 @@ def training_features(windows: DataFrame) -> DataFrame:
     return complete_rows(full, checked).select("meter_id", "window_start", *MODEL_INPUTS, *LABEL_COLUMNS)
 
 
-def _with_plain_lags(windows: DataFrame) -> DataFrame:
+def with_plain_lags(windows: DataFrame) -> DataFrame:
     """Calendar, lag and delta columns of windows that hold each meter and start once."""
     lags = [F.lag(_MEASURE_OF[(c.split("_")[1], c.split("_")[2])], int(c[3])).over(by_meter()).alias(c)
             for c in LAG_COLUMNS]
@@ -181,6 +183,13 @@ def _with_plain_lags(windows: DataFrame) -> DataFrame:
     return windows.select("*", *lags, *deltas, *calendar_columns(F.col("window_start")))
 
 
+def scorable(windows: DataFrame) -> Column:
+    """Whether a row of ``windows`` with lags has no NULL or NaN among its own columns, calendar, lags and deltas."""
+    measures = [*LAG_COLUMNS, *DELTA_COLUMNS]
+    derived = [F.col(c).isNotNull() & ~F.isnan(c) for c in measures] + [F.col(c).isNotNull() for c in CALENDAR_COLUMNS]
+    return reduce(Column.__and__, derived, _no_null_or_nan(windows, windows.columns))
+
+
 def scoring_rows(windows: DataFrame, carry: tuple[str, ...] = (), unique: bool = False) -> DataFrame:
     """Unlabelled model inputs over feature windows (stored or computed).
 
@@ -188,7 +197,7 @@ def scoring_rows(windows: DataFrame, carry: tuple[str, ...] = (), unique: bool =
     ``unique`` says that no meter has two rows with one start, as in the
     output of a rollup; copies then needn't be folded, which saves a shuffle.
     """
-    full = _with_plain_lags(windows) if unique else with_model_columns(windows, labelled=False)
+    full = with_plain_lags(windows) if unique else with_model_columns(windows, labelled=False)
     checked = [*windows.columns, *CALENDAR_COLUMNS, *LAG_COLUMNS, *DELTA_COLUMNS]
     return complete_rows(full, checked).select("meter_id", "window_start", *MODEL_INPUTS, *carry)
 

@@ -20,6 +20,7 @@ from wattline.schema import READING_SCHEMA
 from wattline.session import run_folder
 from wattline.sources import messages, tables
 from wattline.streaming import scoring, services
+from wattline.streaming.refresh import PredictionRefresher, start_prediction_refresh
 from wattline.streaming.repair import RepairedRollups
 from wattline.streaming.runner import AVAILABLE_NOW, await_all, read_batch_keyed, start_file_sink
 
@@ -138,6 +139,21 @@ def spike_incremental_scoring(spark: SparkSession, tables_dir: str, model_path:
     return scoring.scored_results(spark, folder)
 
 
+def spike_prediction_refresh(spark: SparkSession, tables_dir: str, model_path: str | None = None, parts: int = 2) -> DataFrame:
+    """Predictions for all readings, which arrive in ``parts`` in the order of the table, corrected after each arrival."""
+    folder = run_folder(spark, "spike_prediction_refresh")
+    refresher = PredictionRefresher(spark, model_path or ensure_spike_model(spark, tables_dir), folder)
+    place = F.col("_metadata.row_index").alias("place")
+    readings = tables.widen_readings(tables.read_table(spark, tables_dir, "readings"), place)
+    rows = (readings.agg(F.max("place")).first()[0] or 0) + 1
+    for i in range(parts):
+        part = readings.filter((F.col("place") >= rows * i // parts) & (F.col("place") < rows * (i + 1) // parts))
+        part.drop("place").write.mode("append").parquet(f"{folder}/arrived")
+        arrived = spark.readStream.schema(READING_SCHEMA).parquet(f"{folder}/arrived")
+        await_all([start_prediction_refresh(arrived, refresher, f"{folder}/_checkpoints/refresh", AVAILABLE_NOW)])
+    return refresher.predictions()
+
+
 def stream_anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alarm log of the readings stream: each episode of an anomaly, appended once it is over."""
     folder = run_folder(spark, "stream_anomaly_episodes")
