@@ -13,14 +13,15 @@ from __future__ import annotations
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+#: Pieces a worker remembers; beyond them it forgets those that came up least, half of them at least.
+REMEMBERED_PIECES = 600_000
 
 #: Pieces given to a tokenizer at once: what it returns takes far more memory than the ids.
 ENCODED_PIECES = 4096
@@ -65,12 +66,20 @@ class PieceEncoder:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.zeros(1, np.int64)
+        self._uses = np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keeps the pieces that came up most, and only those that came up more than once."""
+        least = max(2, int(np.partition(self._uses, -(REMEMBERED_PIECES // 2))[-(REMEMBERED_PIECES // 2)]) + 1)
+        kept = self._uses >= least
+        lengths = np.diff(self._starts)[kept]
+        self._ids = take_runs(self._ids, self._starts[:-1][kept], lengths)
+        self._starts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        self._known = {p: i for i, p in enumerate(compress(self._known, kept.tolist()))}
+        self._uses = self._uses[kept] // 2
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         if len(self._known) > REMEMBERED_PIECES:
@@ -81,7 +90,10 @@ class PieceEncoder:
             flat = np.fromiter((i for ids in found for i in ids), np.uint32)
             ends = self._starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             self._ids, self._starts = np.concatenate([self._ids, flat]), np.concatenate([self._starts, ends])
-        return np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+            self._uses = np.concatenate([self._uses, np.zeros(len(new), np.int64)])
+        places = np.fromiter(map(self._known.__getitem__, pieces), np.int64, len(pieces))
+        self._uses[places] += 1
+        return places
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has. A null text has none."""
