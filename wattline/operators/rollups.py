@@ -291,7 +291,13 @@ def meter_sliding_daily_power(readings: DataFrame, delay: str = "25 hours") -> D
     p = F.col("power_kw")
     hourly = readings.groupBy("meter_id", F.window("event_ts", "1 hour").alias("hour")).agg(
         F.sum(p).alias("s"), F.count(p).alias("n"), F.max(p).alias("mx"), F.min(p).alias("mn"))
-    daily = hourly.groupBy("meter_id", F.window("hour", "24 hours", "1 hour").alias("w")).agg(
+    if readings.isStreaming:  # event time, by which windows close, is only kept by window()
+        copies, day = hourly, F.window("hour", "24 hours", "1 hour")
+    else:
+        first = F.col("hour.start") - F.expr("INTERVAL 23 HOURS")
+        copies = hourly.select("*", F.explode(F.sequence(first, F.col("hour.start"), F.expr("INTERVAL 1 HOUR"))).alias("start"))
+        day = F.struct("start", (F.col("start") + F.expr("INTERVAL 24 HOURS")).alias("end"))
+    daily = copies.groupBy("meter_id", day.alias("w")).agg(
         F.sum("s").alias("total_power"), F.sum("n").alias("n"),
         F.max("mx").alias("max_power"), F.min("mn").alias("min_power"))
     return daily.select(
