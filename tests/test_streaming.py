@@ -135,6 +135,20 @@ def test_validated_ingest_accounts_for_every_message(spark, data_root):
     assert_same_rows(spark_rows(landed), spark_rows(messages.valid_readings(judged)))
 
 
+def test_validated_landing_caches_payloads_of_rejected_messages_only(spark, tmp_path, monkeypatch):
+    # Messages made up for the test; the second one is cut short on purpose.
+    good = b'{"meter_id":1,"building_id":2,"timestamp":"2025-04-01T10:00:00Z","power_kw":1.5,"voltage_v":230.0,"status":0}'
+    sent = spark.createDataFrame([(b"building_2", value, "meter-readings", 0, i, datetime(2025, 4, 1)) for i, value in enumerate([good, good[:-9]])],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    cached, valid = [], services.messages.valid_readings
+    monkeypatch.setattr(services.messages, "valid_readings", lambda judged: cached.extend(judged.collect()) or valid(judged))
+    services.validated_landing_writer(f"{tmp_path}/landed", f"{tmp_path}/quarantine")(sent, 0)
+    assert sorted((r.is_valid, r.value and bytes(r.value), r.offset) for r in cached) == [(False, good[:-9], 1), (True, None, None)]
+    rejected, = spark.read.parquet(f"{tmp_path}/quarantine/batch_id=0").collect()
+    assert (rejected.offset, rejected.reason, bytes(rejected.key), bytes(rejected.value)) == (1, "not_json", b"building_2", good[:-9])
+    assert spark.read.parquet(f"{tmp_path}/landed/batch_id=0").count() == 1
+
+
 def test_ingest_service_lands_every_message(spark, data_root):
     tables_dir = f"{data_root}/odd"
     raw = stream_jobs.meter_stream_ingest(spark, tables_dir)

@@ -119,12 +119,18 @@ VALIDATED_SCHEMA = READING_SCHEMA
 QUARANTINE_COLUMNS = ("topic", "partition", "offset", "timestamp", "reason", "key", "value")
 
 
+def _without_valid_payloads(judged: DataFrame) -> DataFrame:
+    """``judged`` with the message's own columns for rejected messages only: of valid ones just the reading is stored."""
+    own = [c for c in QUARANTINE_COLUMNS if c != "reason"]
+    return judged.withColumns({c: F.when(~F.col("is_valid"), F.col(c)) for c in own})
+
+
 def validated_landing_writer(landed_path: str, quarantine_path: str):
     """A ``foreachBatch`` function that judges each message once and writes
     valid readings and rejected messages under the batch id, so a replayed
     batch replaces its own output in both tables."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = messages.validate_messages(batch).persist()
+        judged = _without_valid_payloads(messages.validate_messages(batch)).persist()
         try:
             messages.valid_readings(judged).write.mode("overwrite").parquet(f"{landed_path}/batch_id={batch_id}")
             messages.quarantined_messages(judged).write.mode("overwrite").parquet(
