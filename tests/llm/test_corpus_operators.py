@@ -256,3 +256,11 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
                packing.pack_documents(none, words, 0), suffix_dedup.without_repeats(none), simhash.near_duplicates(none), quality.judge(none),
                neighbours.nearest(*[none.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))] * 2)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_only_texts_with_copies_are_marked_as_copied(spark):
+    rows = spark.createDataFrame([(f"text {i % 90}", "en") for i in range(100)], "text string, lang string")
+    hashed = rows.select("lang", F.col("text").alias("_text"), F.xxhash64("lang", "text").alias("_hash"))
+    copied = quality._copied_hashes(hashed)
+    assert sum(int(word).bit_count() for word in copied.value.view("uint64")) == 10
+    assert sorted(r._text for r in quality._distinct(hashed, copied).collect()) == sorted(f"text {i}" for i in range(90))

@@ -7,14 +7,21 @@ stuttering and shouting from prose. Both need enough words to mean anything,
 so shorter texts are judged by the fixed rules alone.
 
 Everything is built-in SQL functions on arrays of words, so a document is never
-taken apart into rows to be measured. Texts are shuffled once, to find copies.
+taken apart into rows to be measured. Copies are found by hashes, so just texts
+that may have some are shuffled.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.files import stored
+from wattline.llm.sieve import bit_of, bitmap, passes
+from wattline.session import run_folder
+
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Fixed rules: the fewest words, and the largest share (%) of words in repeated three-word windows.
@@ -86,12 +93,36 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _copied_hashes(texts: DataFrame) -> Broadcast:
+    """A bitmap of the hashes (``_hash``) that more than one row has."""
+    return bitmap(texts.groupBy("_hash").count().filter("count > 1"), bit_of(F.col("_hash")))
+
+
+def _distinct(texts: DataFrame, copied: Broadcast) -> DataFrame:
+    """``texts`` without repeated rows; those whose hash isn't ``copied`` have no copy and stay where they are."""
+
+    @F.arrow_udf("boolean")
+    def may_repeat(bits: pa.Array) -> pa.Array:
+        return pa.array(passes(copied.value, bits.to_numpy()))
+
+    marked = texts.withColumn("_copied", may_repeat(bit_of(F.col("_hash"))))
+    return marked.filter(~F.col("_copied")).union(marked.filter("_copied").distinct()).select("lang", "_text")
+
+
 def language_references(docs: DataFrame) -> DataFrame:
     """Per language: its character histogram and its most common words with their counts, over all distinct texts.
 
     A text counts once however many copies it has, so copies of an odd text don't make it the norm.
     """
-    docs = docs.select("lang", F.coalesce("text", F.lit("")).alias("_text")).distinct()
+    texts = docs.select("lang", F.coalesce("text", F.lit("")).alias("_text"))
+    texts = texts.withColumn("_hash", F.xxhash64("lang", "_text"))
+    copied = _copied_hashes(texts)
+    found = stored(_references(_distinct(texts, copied)), f"{run_folder(docs.sparkSession, 'quality')}/references")
+    copied.destroy()
+    return found
+
+
+def _references(docs: DataFrame) -> DataFrame:
     characters = (
         docs.withColumn("_word_chars", F.length(F.regexp_replace("_text", SPACES, "")))
         .withColumn("c", _character_classes("_text", "_word_chars"))
