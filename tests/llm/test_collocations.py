@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from wattline.llm.collocations import collocations
+from wattline.llm.sieve import by_block, frequent, passes
 
 WORDS = "the of meter reads power Every hour while voltage naïve 東京 a\x1cb x\x0by".split(" ")
 
@@ -61,3 +64,14 @@ def test_phrases_equal_those_of_plain_counts(spark):
 
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_frequent_bits_are_found_from_two_bytes_each(spark):
+    # Bits made up for the test: each i comes up i times, over several blocks and parts.
+    bits = np.repeat(np.arange(1, 30) * 4_000_037, np.arange(1, 30))
+    np.random.default_rng(1).shuffle(bits)
+    parts = [by_block(part, 10) for part in np.array_split(bits, 3)]
+    assert sum(len(p) for batch in parts for p in batch["places"].to_pylist()) <= 2 * len(bits)
+    rows = spark.createDataFrame([r for batch in parts for r in zip(*(c.to_pylist() for c in batch.columns))], "block int, places binary")
+    assert passes(frequent(rows, 10).value, np.arange(1, 30) * 4_000_037).tolist() == [i >= 10 for i in range(1, 30)]
+    assert by_block(bits[:0], 10).num_rows == 0 and len(by_block(np.zeros(1000, np.int64), 10)["places"][0].as_py()) == 20

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.encoding import text_slices
 from wattline.llm.files import stored
-from wattline.llm.sieve import bitmap, bits_of, passes
+from wattline.llm.sieve import bits_of, by_block, frequent, passes
 from wattline.llm.words import Words, mixed, split_words
 from wattline.session import run_folder
 
@@ -73,10 +73,9 @@ def _frequent_runs(texts: DataFrame, least: int, shorter: list[Broadcast]) -> Br
             for start, end in text_slices(batch["text"], SLICE_BYTES):
                 words = split_words(batch["text"][start:end], BREAKS + SPACES, lower=True)
                 bits, there = _runs(words, [m.value for m in shorter])[-1]
-                bits, counts = np.unique(bits[there], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int32()), pa.array(counts, pa.int64())], ["bit", "n"])
+                yield by_block(bits[there], least)
 
-    return bitmap(texts.mapInArrow(read, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+    return frequent(texts.mapInArrow(read, "block int, places binary"), least)
 
 
 def _edges(texts: pa.Array, langs: pa.Array, marks: list[np.ndarray]) -> pa.RecordBatch:
