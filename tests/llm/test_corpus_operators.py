@@ -258,9 +258,8 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     assert [r.count() for r in results] == [0] * len(results)
 
 
-def test_only_texts_with_copies_are_marked_as_copied(spark):
-    rows = spark.createDataFrame([(f"text {i % 90}", "en") for i in range(100)], "text string, lang string")
-    hashed = rows.select("lang", F.col("text").alias("_text"), F.xxhash64("lang", "text").alias("_hash"))
-    copied = quality._copied_hashes(hashed)
-    assert sum(int(word).bit_count() for word in copied.value.view("uint64")) == 10
-    assert sorted(r._text for r in quality._distinct(hashed, copied).collect()) == sorted(f"text {i}" for i in range(90))
+def test_texts_without_copies_are_not_shuffled_to_find_some(spark):
+    rows = spark.createDataFrame([(f"text {i % 90}", "en" if i % 90 else None) for i in range(100)], "_text string, lang string")
+    found = quality._distinct(rows)
+    assert sorted(r._text for r in found.collect()) == sorted(f"text {i}" for i in range(90))
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()

@@ -13,15 +13,9 @@ that may have some are shuffled.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.files import stored
-from wattline.llm.sieve import bit_of, bitmap, passes
-from wattline.session import run_folder
-
 SPACES = r"[\x20\x09-\x0D]+"
 
 #: Fixed rules: the fewest words, and the largest share (%) of words in repeated three-word windows.
@@ -93,19 +87,17 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _copied_hashes(texts: DataFrame) -> Broadcast:
-    """A bitmap of the hashes (``_hash``) that more than one row has."""
-    return bitmap(texts.groupBy("_hash").count().filter("count > 1"), bit_of(F.col("_hash")))
-
-
-def _distinct(texts: DataFrame, copied: Broadcast) -> DataFrame:
-    """``texts`` without repeated rows; those whose hash isn't ``copied`` have no copy and stay where they are."""
+def _distinct(texts: DataFrame) -> DataFrame:
+    """``texts`` (lang, _text) without repeated rows; only those that may have a copy are shuffled.
 
-    @F.arrow_udf("boolean")
-    def may_repeat(bits: pa.Array) -> pa.Array:
-        return pa.array(passes(copied.value, bits.to_numpy()))
-
-    marked = texts.withColumn("_copied", may_repeat(bit_of(F.col("_hash"))))
+    Hashes that several rows have are marked in at most 2^18 words of 64 bits, small enough for every task.
+    """
+    texts = texts.withColumn("_hash", F.xxhash64("lang", "_text"))
+    texts = texts.select("lang", "_text", "_hash", F.shiftrightunsigned("_hash", 46).alias("_place"))
+    bit = F.expr("shiftleft(1L, cast(_hash & 63 as int))")
+    copied = texts.groupBy("_hash", "_place").count().filter("count > 1").groupBy("_place").agg(F.bit_or(bit).alias("_marks"))
+    marked = texts.join(F.broadcast(copied), "_place", "left").select(
+        "lang", "_text", F.coalesce(F.col("_marks").bitwiseAND(bit) != 0, F.lit(False)).alias("_copied"))
     return marked.filter(~F.col("_copied")).union(marked.filter("_copied").distinct()).select("lang", "_text")
 
 
@@ -114,15 +106,7 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     A text counts once however many copies it has, so copies of an odd text don't make it the norm.
     """
-    texts = docs.select("lang", F.coalesce("text", F.lit("")).alias("_text"))
-    texts = texts.withColumn("_hash", F.xxhash64("lang", "_text"))
-    copied = _copied_hashes(texts)
-    found = stored(_references(_distinct(texts, copied)), f"{run_folder(docs.sparkSession, 'quality')}/references")
-    copied.destroy()
-    return found
-
-
-def _references(docs: DataFrame) -> DataFrame:
+    docs = _distinct(docs.select("lang", F.coalesce("text", F.lit("")).alias("_text")))
     characters = (
         docs.withColumn("_word_chars", F.length(F.regexp_replace("_text", SPACES, "")))
         .withColumn("c", _character_classes("_text", "_word_chars"))
